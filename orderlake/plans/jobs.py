@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleaning
+from orderlake.operators import cleaning, warehouse
 from orderlake.plans.tables import feed_as_text, read_table
 from orderlake.sources import landing
 
@@ -65,3 +65,74 @@ def newest_batch_records(spark: SparkSession, folder: str) -> DataFrame:
 def clean_newest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaning job over the newest raw batch file: seven cleaned columns."""
     return cleaning.clean_orders(newest_batch_records(spark, folder), by=[])
+
+
+# ---- warehouse ------------------------------------------------------------------------
+
+def _staged(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "staged_lines")
+
+
+def _loaded(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "loaded_orders")
+
+
+def scan_staged_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Data rows of every published batch CSV split into raw text fields."""
+    return warehouse.scan_staged(warehouse.matching_files(_staged(spark, folder))).drop("line")
+
+
+def load_staged_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the bulk load appends to a freshly recreated orders table."""
+    return warehouse.accepted_rows(_staged(spark, folder))
+
+
+def reject_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged rows the load skips, with the first reason."""
+    return warehouse.rejected_rows(_staged(spark, folder))
+
+
+def validate_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts and schema check of a load of every staged batch."""
+    staged = _staged(spark, folder)
+    return warehouse.validate_load(staged, warehouse.accepted_rows(staged))
+
+
+def load_file_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staged file: rows parsed, loaded, rejected, first error and status."""
+    return warehouse.load_report(_staged(spark, folder))
+
+
+def verify_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Total rows of the warehouse orders table."""
+    return warehouse.row_count(_loaded(spark, folder))
+
+
+def latest_orders_top20(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 latest orders of the warehouse table."""
+    return warehouse.latest_orders(_loaded(spark, folder), 20)
+
+
+def loaded_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse rows stored more than once."""
+    return warehouse.duplicate_rows(_loaded(spark, folder))
+
+
+def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, units, revenue and paid revenue per order date."""
+    return warehouse.daily_revenue(_loaded(spark, folder))
+
+
+def revenue_moving_average_7d(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing seven-day revenue per calendar day."""
+    return warehouse.revenue_moving_average(_loaded(spark, folder), 7)
+
+
+def revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, units, revenue and revenue share per product."""
+    return warehouse.revenue_by_product(_loaded(spark, folder))
+
+
+def payment_status_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, revenue and day share per order date and payment status."""
+    return warehouse.payment_status_daily(_loaded(spark, folder))
