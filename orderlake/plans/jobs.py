@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleaning, warehouse
+from orderlake.operators import cleaning, quality, warehouse
 from orderlake.plans.tables import feed_as_text, read_table
 from orderlake.sources import landing
 
@@ -136,3 +136,110 @@ def revenue_by_product(spark: SparkSession, folder: str) -> DataFrame:
 def payment_status_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, revenue and day share per order date and payment status."""
     return warehouse.payment_status_daily(_loaded(spark, folder))
+
+
+# ---- feed quality -----------------------------------------------------------------------
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_files")
+
+
+def record_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per batch file and record type, with a total per file."""
+    return quality.record_counts(_feed(spark, folder))
+
+
+def dropped_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order records the cleaning job drops, with the first broken rule."""
+    return quality.dropped_orders(_feed(spark, folder))
+
+
+def amount_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid orders whose amount was recomputed."""
+    return quality.amount_repair_audit(_feed(spark, folder))
+
+
+def raw_status_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw payment status spellings and their cleaned value."""
+    return quality.raw_status_values(_feed(spark, folder))
+
+
+def orphan_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments that match no order of their own file."""
+    return quality.orphan_payments(_feed(spark, folder))
+
+
+def unpaid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders with no payment in their own file."""
+    return quality.unpaid_orders(_feed(spark, folder))
+
+
+def duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids used more than once within a file."""
+    return quality.duplicate_order_ids(_feed(spark, folder))
+
+
+def repeated_feed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Identical records delivered more than once."""
+    return quality.repeated_feed_records(_feed(spark, folder))
+
+
+def duplicate_batch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch files that repeat an earlier file record for record."""
+    return quality.duplicate_batch_files(_feed(spark, folder), _listing(spark, folder))
+
+
+def payment_amount_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Paired orders and payments whose amounts disagree or are missing."""
+    return quality.payment_amount_mismatch(_feed(spark, folder))
+
+
+def late_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan payments whose order arrived in an earlier file within a week."""
+    return quality.late_payments(_feed(spark, folder))
+
+
+def batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch file: records in, cleaned rows out, unknown statuses and orphans."""
+    return quality.batch_reconciliation(_feed(spark, folder))
+
+
+def feed_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per file, record type and applicable field."""
+    return quality.feed_field_profile(_feed(spark, folder))
+
+
+def orders_unknown_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose customer id is missing or unknown to the feed."""
+    return quality.orders_unknown_customer(_feed(spark, folder))
+
+
+def inactive_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who never placed an order."""
+    return quality.inactive_customers(_feed(spark, folder))
+
+
+def short_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Short customer ids shared by several raw ids."""
+    return quality.short_id_collisions(_feed(spark, folder))
+
+
+def ingest_lag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch file: late, future-dated and maximum order lag."""
+    return quality.ingest_lag_profile(_feed(spark, folder))
+
+
+def skipped_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw batch files no cleaning run ever picked."""
+    runs = quality.staged_run_times(_staged(spark, folder).select("path"))
+    return quality.skipped_raw_files(_listing(spark, folder), runs)
+
+
+def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Order records priced far from their product's median price."""
+    return quality.amount_outliers(_feed(spark, folder))
+
+
+def product_price_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Price spread per product id."""
+    return quality.product_price_stats(_feed(spark, folder))
