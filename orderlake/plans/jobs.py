@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleaning, quality, warehouse
-from orderlake.plans.tables import feed_as_text, read_table
+from orderlake.operators import cleaning, customers, quality, reports, warehouse
+from orderlake.plans.tables import checkpoint_root, feed_as_text, read_table
 from orderlake.sources import landing
 
 
@@ -243,3 +243,107 @@ def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def product_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Price spread per product id."""
     return quality.product_price_stats(_feed(spark, folder))
+
+
+# ---- customers and reports ----------------------------------------------------------
+
+def customer_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension: newest record of each customer id wins."""
+    return customers.customer_current(_feed(spark, folder), _listing(spark, folder))
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer attribute versions with validity intervals."""
+    return customers.customer_history(_feed(spark, folder), _listing(spark, folder))
+
+
+def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids linked through shared email addresses."""
+    checkpoint_root(spark)
+    return customers.identity_clusters(_feed(spark, folder))
+
+
+def customer_order_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw customer id: valid orders, units, revenue, first and last order."""
+    return customers.customer_order_summary(_feed(spark, folder))
+
+
+def top_customers_by_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 customers with the highest revenue."""
+    return customers.top_customers(customers.customer_order_summary(_feed(spark, folder)), 100)
+
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary scores per customer."""
+    return customers.rfm_scores(customers.customer_order_summary(_feed(spark, folder)))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohort retention of ordering customers."""
+    return customers.cohort_retention(_feed(spark, folder))
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the share of buyers who bought in an earlier month."""
+    return customers.repeat_purchase_rate(_feed(spark, folder))
+
+
+def customer_running_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's orders with sequence number and running revenue."""
+    return customers.customer_running_spend(_feed(spark, folder))
+
+
+def customer_order_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds between consecutive orders of a customer."""
+    return customers.customer_order_gaps(_feed(spark, folder))
+
+
+def new_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """First-seen customers per day with a running total."""
+    return customers.new_customers_daily(_feed(spark, folder))
+
+
+def category_brand_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders and units per category and brand."""
+    return reports.category_brand_revenue(_feed(spark, folder))
+
+
+def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Five best-selling products by revenue per category."""
+    return reports.top_products_per_category(_feed(spark, folder), 5)
+
+
+def country_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per customer country via the current customer dimension."""
+    feed = _feed(spark, folder)
+    return reports.country_revenue(feed, customers.customer_current(feed, _listing(spark, folder)))
+
+
+def payment_type_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment outcomes per payment type."""
+    return reports.payment_type_outcomes(_feed(spark, folder))
+
+
+def discount_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Order size and revenue per discount level."""
+    return reports.discount_effect(_feed(spark, folder))
+
+
+def hourly_order_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid orders and revenue per weekday and hour."""
+    return reports.hourly_order_profile(_feed(spark, folder))
+
+
+def approx_daily_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct ordering customers per day."""
+    return reports.approx_daily_distinct_customers(_feed(spark, folder))
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate amount quantiles per category."""
+    return reports.approx_amount_quantiles(_feed(spark, folder))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most ordered product ids."""
+    return reports.approx_top_products(_feed(spark, folder), 20)
