@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import cleaning, customers, quality, reports, warehouse
-from orderlake.plans.tables import checkpoint_root, feed_as_text, read_table
-from orderlake.sources import landing
+from orderlake.operators import catalog, cleaning, customers, feed, quality, reports, warehouse
+from orderlake.plans.tables import checkpoint_root, feed_as_text, read_table, work_folder
+from orderlake.sources import landing, sinks
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,3 +347,52 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most ordered product ids."""
     return reports.approx_top_products(_feed(spark, folder), 20)
+
+
+# ---- files, feed and catalog ---------------------------------------------------------
+
+def conform_unified_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The unified 25-field feed built from the customer and orders tables."""
+    return feed.unified_feed(read_table(spark, folder, "customer"), read_table(spark, folder, "orders"))
+
+
+def export_feed_jsonl(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived records rendered back as unified JSON Lines text."""
+    return sinks.feed_json_lines(_feed(spark, folder))
+
+
+def quoted_csv_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archived file, the published CSV text of its cleaned rows."""
+    records = _feed(spark, folder)
+    clean = cleaning.clean_orders(records, by=["file_id"])
+    return sinks.csv_text_lines(clean, files=records.select("file_id").distinct())
+
+
+def publish_clean_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each archived file's cleaned rows as a new CSV batch under a stage folder
+    below the session's checkpoint root; returns what was written."""
+    text = quoted_csv_text(spark, folder)
+    stage = work_folder(spark, "stage")
+    return sinks.publish_batches(text, stage, work_folder(spark, "scratch"))
+
+
+def _raw_objects(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.jsonl_objects(_listing(spark, folder)).select("file_id")
+
+
+def crawl_raw_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Combined schema of every raw ``.jsonl`` object's content."""
+    objects = _raw_objects(spark, folder)
+    lines = read_table(spark, folder, "feed_lines").join(objects, "file_id", "left_semi")
+    records = _feed(spark, folder).join(objects, "file_id", "left_semi")
+    return catalog.combine_key_types(catalog.line_key_types(lines), catalog.record_key_types(records))
+
+
+def crawl_cleaned_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every staged batch folder, as the partitioned cleaned table exposes them."""
+    return catalog.cleaned_batch_rows(_staged(spark, folder))
+
+
+def evolve_registered_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Added, widened and vanished columns of the raw table's registered schema."""
+    return catalog.schema_drift(read_table(spark, folder, "registered_columns"), crawl_raw_feed(spark, folder))
