@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import catalog, cleaning, customers, feed, quality, reports, warehouse
+from orderlake.operators import catalog, cleaning, customers, feed, models, quality, reports, warehouse
 from orderlake.plans.tables import checkpoint_root, feed_as_text, read_table, work_folder
 from orderlake.sources import landing, sinks
 
@@ -396,3 +396,24 @@ def crawl_cleaned_batches(spark: SparkSession, folder: str) -> DataFrame:
 def evolve_registered_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Added, widened and vanished columns of the raw table's registered schema."""
     return catalog.schema_drift(read_table(spark, folder, "registered_columns"), crawl_raw_feed(spark, folder))
+
+
+# ---- models --------------------------------------------------------------------------
+
+def payment_failure_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a payment failure model on archived payments, save it below the checkpoint
+    root, and score the labelled payments of the recent landing files."""
+    model = models.train_failure_model(models.labelled_payments(_feed(spark, folder)))
+    model.write().overwrite().save(work_folder(spark, "models/payment_failure"))
+    landing_records = landing.readable_records(_parsed_lines(spark, folder))
+    return models.score_payments(model, models.labelled_payments(landing_records))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means behaviour segments from recency, frequency and monetary value."""
+    return models.segment_customers(customers.customer_order_summary(_feed(spark, folder)))
+
+
+def daily_order_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid orders per category forecast for the week after the data ends."""
+    return models.forecast_daily_orders(_feed(spark, folder))
