@@ -35,6 +35,48 @@ ORDER = "order"
 PAYMENT = "payment"
 
 
+def _cents_sql(x: str) -> str:
+    """DuckDB text of half-up rounding to cents on the shortest decimal form of a double;
+    NaN, infinities and values too large for the decimal pass through unchanged."""
+    return f"coalesce(CAST(round(TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL(38, 20)), 2) AS DOUBLE), {x})"
+
+
+def utc_time_sql(c: str) -> str:
+    """DuckDB text reading a strict ``yyyy-MM-dd HH:mm:ss`` text as a UTC timestamp (two-digit
+    fields only), else null."""
+    shape = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+    return f"CASE WHEN regexp_full_match({c}, '{shape}') THEN TRY_STRPTIME({c}, '%Y-%m-%d %H:%M:%S') END"
+
+
+_NET_SQL = "price * quantity * (1.0::DOUBLE - discount / 100.0::DOUBLE)"
+
+# Reference SQL (DuckDB, over the feed_records table) of every order record with its
+# converted fields, repaired amount, UTC order time and first broken cleaning rule.
+ORDER_RECORDS_SQL = f"""
+SELECT *,
+  CASE WHEN order_id IS NULL THEN 'null_id'
+       WHEN quantity IS NULL OR quantity < 1 THEN 'bad_quantity'
+       WHEN amount IS NULL OR amount < 0 THEN 'bad_amount' END AS drop_reason
+FROM (
+  SELECT *,
+    CASE WHEN given_amount > 0 THEN {_cents_sql("given_amount")} ELSE {_cents_sql(_NET_SQL)} END AS amount,
+    (given_amount IS NULL OR NOT (given_amount > 0)) AS repaired
+  FROM (
+    SELECT file_id, line_no, ingest_ts, order_id AS raw_order_id, trim(order_id, ' ') AS order_id,
+      customer_id, order_date, product_id, category, brand, discount_pct,
+      TRY_CAST(quantity AS INTEGER) AS quantity, CAST(price AS DOUBLE) AS price,
+      coalesce(CAST(discount_pct AS DOUBLE), 0.0::DOUBLE) AS discount,
+      CAST(order_amount AS DOUBLE) AS given_amount,
+      {utc_time_sql('order_date')} AS order_time
+    FROM feed_records WHERE record_type = 'order'
+  ) converted
+) repaired
+"""
+
+# Reference SQL of the order records the cleaning job keeps, one per record.
+VALID_ORDERS_SQL = f"SELECT * FROM ({ORDER_RECORDS_SQL}) o WHERE drop_reason IS NULL"
+
+
 def _dtype(df: DataFrame, name: str):
     return df.schema[name].dataType
 

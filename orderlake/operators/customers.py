@@ -12,12 +12,84 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.cleaning import valid_orders
+from orderlake.operators.cleaning import VALID_ORDERS_SQL, valid_orders
 
 CUSTOMER = "customer"
 ATTRIBUTES = ["name", "email", "country", "city", "created_at"]
 VERSIONED = ["name", "email", "country", "city"]
 
+# Reference SQL (DuckDB, over the feed_records table) of the exact customer reports
+# below; tests compare the Spark plans with them. Revenue leaves NaN amounts out.
+_REVENUE_SQL = "coalesce(sum(amount) FILTER (WHERE NOT isnan(amount)), 0.0::DOUBLE)"
+
+CUSTOMER_ORDER_SUMMARY_SQL = f"""
+SELECT customer_id, count(*) AS orders, sum(quantity) AS units, {_REVENUE_SQL} AS revenue,
+  min(order_time) AS first_order, max(order_time) AS last_order, count(DISTINCT file_id) AS files
+FROM ({VALID_ORDERS_SQL}) v GROUP BY customer_id
+"""
+
+TOP_CUSTOMERS_BY_SPEND_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customer_id ASC) AS INTEGER) AS rank,
+    customer_id, revenue, orders
+  FROM ({CUSTOMER_ORDER_SUMMARY_SQL}) s WHERE customer_id IS NOT NULL
+) ranked WHERE rank <= 100
+"""
+
+_SEQUENCED_SQL = f"""
+SELECT file_id, line_no, customer_id, order_time, amount,
+  row_number() OVER w AS seq,
+  sum(CASE WHEN isnan(amount) THEN 0.0 ELSE amount END) OVER w AS running_revenue,
+  epoch(order_time) - epoch(lag(order_time) OVER w) AS gap
+FROM ({VALID_ORDERS_SQL}) v
+WHERE customer_id IS NOT NULL AND order_time IS NOT NULL
+WINDOW w AS (PARTITION BY customer_id ORDER BY order_time, file_id, line_no
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+CUSTOMER_RUNNING_SPEND_SQL = f"""
+SELECT file_id, line_no, customer_id, order_time, amount, seq, running_revenue FROM ({_SEQUENCED_SQL}) s
+"""
+
+CUSTOMER_ORDER_GAPS_SQL = f"""
+SELECT file_id, line_no, customer_id, seq, CAST(gap AS BIGINT) AS gap_seconds FROM ({_SEQUENCED_SQL}) s
+"""
+
+NEW_CUSTOMERS_DAILY_SQL = """
+SELECT day, new_customers, sum(new_customers) OVER (ORDER BY day) AS cumulative
+FROM (
+  SELECT CAST(substr(first_ts, 1, 10) AS DATE) AS day, count(*) AS new_customers
+  FROM (SELECT customer_id, min(ingest_ts) AS first_ts FROM feed_records
+        WHERE record_type = 'customer' AND customer_id IS NOT NULL GROUP BY customer_id) f
+  GROUP BY 1
+) d
+"""
+
+_MONTHS_SQL = f"""
+SELECT DISTINCT customer_id, strftime(order_time, '%Y-%m') AS month,
+  year(order_time) * 12 + month(order_time) AS month_index
+FROM ({VALID_ORDERS_SQL}) v WHERE customer_id IS NOT NULL AND order_time IS NOT NULL
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH months AS ({_MONTHS_SQL}),
+firsts AS (SELECT customer_id, min(month) AS cohort_month, min(month_index) AS cohort_index
+           FROM months GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY cohort_month)
+SELECT f.cohort_month, CAST(m.month_index - f.cohort_index AS INTEGER) AS month_offset, s.cohort_size,
+  count(*) AS active, count(*) / s.cohort_size AS retention
+FROM months m JOIN firsts f USING (customer_id) JOIN sizes s USING (cohort_month)
+GROUP BY f.cohort_month, m.month_index - f.cohort_index, s.cohort_size
+"""
+
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH months AS ({_MONTHS_SQL}),
+firsts AS (SELECT customer_id, min(month) AS first_month FROM months GROUP BY customer_id)
+SELECT month, count(*) AS buyers, count(*) FILTER (WHERE month > first_month) AS repeat_buyers,
+  count(*) FILTER (WHERE month > first_month) / count(*) AS repeat_share
+FROM months JOIN firsts USING (customer_id) GROUP BY month
+"""
+
 
 def customer_records(feed: DataFrame, listing: DataFrame) -> DataFrame:
     """Customer records with their file's modification time (for arrival order)."""

@@ -12,13 +12,119 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import epoch_seconds, short_customer_id, trim_key
-from orderlake.operators.cleaning import ORDER, PAYMENT, clean_orders, order_records, valid_orders
+from orderlake.operators.cleaning import (
+    ORDER,
+    ORDER_RECORDS_SQL,
+    PAYMENT,
+    VALID_ORDERS_SQL,
+    clean_orders,
+    order_records,
+    utc_time_sql,
+    valid_orders,
+)
 from orderlake.schemas import CUSTOMER_FIELDS, FEED_COLUMNS, ORDER_FIELDS, PAYMENT_FIELDS, RECORD_TYPES
 from orderlake.sources.landing import jsonl_objects
 
 SEVEN_DAYS = 7 * 24 * 3600
 LATE_ORDER_SECONDS = 31 * 24 * 3600
 
+# Reference SQL (DuckDB, over the feed_records table) of the checks below; tests compare
+# the Spark plans with them.
+RECORD_COUNTS_SQL = """
+SELECT file_id, record_type, false AS is_total, count(*) AS records FROM feed_records GROUP BY file_id, record_type
+UNION ALL
+SELECT file_id, NULL, true, count(*) FROM feed_records GROUP BY file_id
+"""
+
+RAW_STATUS_VALUES_SQL = """
+SELECT status, count(*) AS payments, lower(coalesce(status, 'unknown')) AS normalized
+FROM feed_records WHERE record_type = 'payment' GROUP BY status
+"""
+
+DROPPED_ORDERS_SQL = f"""
+SELECT file_id, line_no, raw_order_id AS order_id, drop_reason AS reason
+FROM ({ORDER_RECORDS_SQL}) o WHERE drop_reason IS NOT NULL
+"""
+
+AMOUNT_REPAIR_AUDIT_SQL = f"""
+SELECT file_id, line_no, order_id, given_amount, amount AS repaired_amount, price, quantity, discount
+FROM ({VALID_ORDERS_SQL}) v WHERE repaired
+"""
+
+ORPHAN_PAYMENTS_SQL = """
+SELECT p.file_id, p.line_no, p.order_id, p.payment_id, p.status, p.amount
+FROM feed_records p
+WHERE p.record_type = 'payment' AND NOT EXISTS (
+  SELECT 1 FROM feed_records o
+  WHERE o.record_type = 'order' AND o.file_id = p.file_id AND trim(o.order_id, ' ') = p.order_id)
+"""
+
+UNPAID_ORDERS_SQL = """
+SELECT o.file_id, o.line_no, trim(o.order_id, ' ') AS order_id, o.customer_id, o.order_amount
+FROM feed_records o
+WHERE o.record_type = 'order' AND o.order_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM feed_records p
+  WHERE p.record_type = 'payment' AND p.file_id = o.file_id AND p.order_id = trim(o.order_id, ' '))
+"""
+
+DUPLICATE_ORDER_IDS_SQL = """
+WITH records AS (
+  SELECT file_id, trim(order_id, ' ') AS oid, customer_id, count(*) AS n
+  FROM feed_records WHERE record_type = 'order' AND order_id IS NOT NULL
+  GROUP BY file_id, trim(order_id, ' '), record_type, ingest_ts, customer_id, name, email, country, city, created_at, order_id, order_date, product_id, product, category, brand, quantity, unit_price, price, discount_pct, order_amount, currency, payment_id, payment_type, amount, status, payment_date
+)
+SELECT file_id, oid AS order_id, sum(n) AS orders, count(DISTINCT customer_id) AS customers,
+  sum(n) - count(*) AS exact_copies
+FROM records GROUP BY file_id, oid HAVING sum(n) > 1
+"""
+
+REPEATED_FEED_RECORDS_SQL = """
+SELECT record_type, ingest_ts, customer_id, name, email, country, city, created_at, order_id, order_date, product_id, product, category, brand, quantity, unit_price, price, discount_pct, order_amount, currency, payment_id, payment_type, amount, status, payment_date, count(*) AS copies, count(DISTINCT file_id) AS files
+FROM feed_records GROUP BY record_type, ingest_ts, customer_id, name, email, country, city, created_at, order_id, order_date, product_id, product, category, brand, quantity, unit_price, price, discount_pct, order_amount, currency, payment_id, payment_type, amount, status, payment_date HAVING count(*) > 1
+"""
+
+PAYMENT_AMOUNT_MISMATCH_SQL = """
+SELECT o.file_id, o.line_no AS order_line_no, p.line_no AS payment_line_no, p.order_id,
+  o.order_amount, p.amount, p.amount - o.order_amount AS difference
+FROM feed_records o JOIN feed_records p
+  ON o.file_id = p.file_id AND trim(o.order_id, ' ') = p.order_id
+WHERE o.record_type = 'order' AND p.record_type = 'payment'
+  AND (p.amount IS NULL OR o.order_amount IS NULL OR isnan(p.amount) OR isnan(o.order_amount)
+       OR abs(p.amount - o.order_amount) > 0.005)
+"""
+
+ORDERS_UNKNOWN_CUSTOMER_SQL = """
+SELECT file_id, line_no, order_id, customer_id FROM feed_records o
+WHERE record_type = 'order' AND (customer_id IS NULL OR customer_id NOT IN (
+  SELECT customer_id FROM feed_records WHERE record_type = 'customer' AND customer_id IS NOT NULL))
+"""
+
+INACTIVE_CUSTOMERS_SQL = """
+SELECT customer_id, min(ingest_ts) AS first_seen, max(ingest_ts) AS last_seen
+FROM feed_records
+WHERE record_type = 'customer' AND customer_id IS NOT NULL AND customer_id NOT IN (
+  SELECT customer_id FROM feed_records WHERE record_type = 'order' AND customer_id IS NOT NULL)
+GROUP BY customer_id
+"""
+
+INGEST_LAG_PROFILE_SQL = f"""
+WITH dated AS (
+  SELECT file_id, epoch({utc_time_sql('ingest_ts')}) - epoch({utc_time_sql('order_date')}) AS lag
+  FROM feed_records
+  WHERE record_type = 'order' AND {utc_time_sql('order_date')} IS NOT NULL
+)
+SELECT file_id, count(*) AS dated_orders, count(*) FILTER (WHERE lag > 2678400) AS late_orders,
+  count(*) FILTER (WHERE lag < 0) AS future_orders, CAST(max(lag) AS BIGINT) AS max_lag_seconds
+FROM dated GROUP BY file_id
+"""
+
+PRODUCT_PRICE_STATS_SQL = """
+SELECT product_id, count(*) AS orders, min(price) AS min_price, max(price) AS max_price,
+  avg(price) AS avg_price, max(price) / min(price) AS spread
+FROM feed_records WHERE record_type = 'order' AND price > 0 AND NOT isnan(price)
+GROUP BY product_id
+"""
+
 
 def _orders(feed: DataFrame) -> DataFrame:
     return feed.filter(F.col("record_type") == ORDER)

@@ -6,11 +6,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.operators.cleaning import ORDER, PAYMENT
+from orderlake.operators.cleaning import ORDER, PAYMENT, VALID_ORDERS_SQL
 from orderlake.operators.customers import valid_order_facts
 
 QUANTILES = (0.25, 0.5, 0.75, 0.99)
 
+# Reference SQL (DuckDB, over the feed_records table) of the exact reports below; tests
+# compare the Spark plans with them. Revenue leaves NaN amounts out.
+_REVENUE_SQL = "coalesce(sum(amount) FILTER (WHERE NOT isnan(amount)), 0.0::DOUBLE)"
+
+CATEGORY_BRAND_REVENUE_SQL = f"""
+SELECT category, brand, count(*) AS orders, sum(quantity) AS units, {_REVENUE_SQL} AS revenue
+FROM ({VALID_ORDERS_SQL}) v GROUP BY category, brand
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+SELECT * FROM (
+  SELECT category, CAST(row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id ASC NULLS LAST)
+      AS INTEGER) AS rank, product_id, revenue, orders
+  FROM (SELECT category, product_id, {_REVENUE_SQL} AS revenue, count(*) AS orders
+        FROM ({VALID_ORDERS_SQL}) v GROUP BY category, product_id) per
+) ranked WHERE rank <= 5
+"""
+
+PAYMENT_TYPE_OUTCOMES_SQL = """
+SELECT payment_type, status, count(*) AS payments,
+  coalesce(sum(amount) FILTER (WHERE NOT isnan(amount)), 0.0::DOUBLE) AS amount,
+  CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY payment_type) AS share
+FROM (SELECT payment_type, coalesce(lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')), 'unknown') AS status, amount
+      FROM feed_records WHERE record_type = 'payment') p
+GROUP BY payment_type, status
+"""
+
+DISCOUNT_EFFECT_SQL = f"""
+SELECT coalesce(discount_pct, 0) AS discount_pct, count(*) AS orders, avg(quantity) AS avg_quantity,
+  {_REVENUE_SQL} AS revenue, avg(amount) FILTER (WHERE NOT isnan(amount)) AS avg_amount
+FROM ({VALID_ORDERS_SQL}) v GROUP BY coalesce(discount_pct, 0)
+"""
+
+HOURLY_ORDER_PROFILE_SQL = f"""
+SELECT CAST(isodow(order_time) AS INTEGER) AS weekday, CAST(hour(order_time) AS INTEGER) AS hour,
+  count(*) AS orders, {_REVENUE_SQL} AS revenue
+FROM ({VALID_ORDERS_SQL}) v WHERE order_time IS NOT NULL GROUP BY ALL
+"""
+
 
 def _revenue(c: str = "amount") -> Column:
     """Sum leaving NaN out; 0 when nothing is left."""

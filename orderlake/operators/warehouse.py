@@ -165,6 +165,70 @@ def append_orders(rows: DataFrame, name: str) -> None:
 
 # ---- verification queries ------------------------------------------------------------
 
+# Reference SQL (DuckDB, over the loaded_orders table) of the verification queries and
+# warehouse reports below; tests compare the Spark plans with them.
+ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM loaded_orders"
+
+LATEST_ORDERS_TOP20_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY order_date DESC NULLS FIRST, order_id DESC NULLS FIRST,
+      customer_id ASC NULLS FIRST, product ASC NULLS FIRST, quantity ASC NULLS FIRST,
+      order_amount ASC NULLS FIRST, payment_status ASC NULLS FIRST) AS INTEGER) AS rank,
+    order_id, customer_id, order_date, product, quantity, order_amount, payment_status
+  FROM loaded_orders
+) ranked WHERE rank <= 20
+"""
+
+DUPLICATE_ROWS_SQL = """
+SELECT order_id, customer_id, order_date, product, quantity, order_amount, payment_status,
+  count(*) AS copies
+FROM loaded_orders
+GROUP BY order_id, customer_id, order_date, product, quantity, order_amount, payment_status
+HAVING count(*) > 1
+"""
+
+DAILY_REVENUE_SQL = """
+SELECT order_date, count(*) AS row_count, coalesce(sum(quantity), 0) AS units,
+  coalesce(sum(order_amount), 0) AS revenue,
+  coalesce(sum(order_amount) FILTER (WHERE payment_status = 'success'), 0) AS paid_revenue
+FROM loaded_orders GROUP BY order_date
+"""
+
+REVENUE_MOVING_AVERAGE_7D_SQL = """
+WITH daily AS (
+  SELECT order_date AS day, coalesce(sum(order_amount), 0) AS revenue
+  FROM loaded_orders WHERE order_date IS NOT NULL GROUP BY order_date
+), bounds AS (SELECT min(day) AS lo, max(day) AS hi FROM daily),
+calendar AS (
+  SELECT CAST(t.d AS DATE) AS day
+  FROM bounds, generate_series(CAST(bounds.lo AS TIMESTAMP), CAST(bounds.hi AS TIMESTAMP), INTERVAL 1 DAY) AS t(d)
+), filled AS (
+  SELECT calendar.day, coalesce(daily.revenue, 0) AS revenue FROM calendar LEFT JOIN daily USING (day)
+)
+SELECT day, revenue,
+  sum(revenue) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS revenue_7d,
+  CAST(sum(revenue) OVER (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS DOUBLE) / 7 AS avg_7d
+FROM filled
+"""
+
+REVENUE_BY_PRODUCT_SQL = """
+WITH per AS (
+  SELECT product, count(*) AS row_count, coalesce(sum(quantity), 0) AS units,
+    coalesce(sum(order_amount), 0) AS revenue
+  FROM loaded_orders GROUP BY product
+), total AS (SELECT CAST(sum(order_amount) AS DOUBLE) AS total FROM loaded_orders)
+SELECT product, row_count, units, revenue,
+  CASE WHEN total <> 0 THEN CAST(revenue AS DOUBLE) / total END AS share
+FROM per, total
+"""
+
+PAYMENT_STATUS_DAILY_SQL = """
+SELECT order_date, payment_status, count(*) AS row_count, coalesce(sum(order_amount), 0) AS revenue,
+  CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY order_date) AS day_share
+FROM loaded_orders GROUP BY order_date, payment_status
+"""
+
+
 def row_count(table: DataFrame) -> DataFrame:
     """Total rows of the table, duplicates and nulls included."""
     return table.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
