@@ -314,32 +314,65 @@ def repeat_purchase_rate(feed: DataFrame) -> DataFrame:
     )
 
 
-def _sequenced(feed: DataFrame) -> tuple[DataFrame, Window]:
-    w = Window.partitionBy("customer_id").orderBy("order_time", "file_id", "line_no")
-    return _dated(feed), w
+def sequenced_orders(feed: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Valid orders with a customer and an order time, numbered per customer in time order
+    (then file, then line): ``seq``, ``running_revenue`` (NaN counted as 0) and
+    ``prev_time`` (the customer's previous order time, null for the first).
+
+    A window partitioned by customer alone would send a customer holding a large share
+    of all orders to one task. Instead each customer's orders are cut into time buckets
+    of ``bucket_seconds``: numbering, running sums and previous times are computed inside
+    each (customer, bucket), and every bucket is shifted by the counts and sums of the
+    customer's earlier buckets. Those come from one small row per (customer, bucket), so
+    the only per-customer window runs over at most one row per bucket.
+    """
+    t = F.unix_seconds("order_time")
+    orders = _dated(feed).select(
+        "file_id", "line_no", "customer_id", "order_time", "amount",
+        F.when(F.isnan("amount"), F.lit(0.0)).otherwise(F.col("amount")).alias("_amount0"),
+        F.floor(t / bucket_seconds).alias("_b"),
+    )
+    order = [F.col("order_time"), F.col("file_id"), F.col("line_no")]
+    w = Window.partitionBy("customer_id", "_b").orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = orders.select(
+        "file_id", "line_no", "customer_id", "order_time", "amount", "_b",
+        F.row_number().over(w).alias("_seq"),
+        F.sum("_amount0").over(upto).alias("_run"),
+        F.lag("order_time").over(w).alias("_prev"),
+    )
+    per_bucket = orders.groupBy("customer_id", "_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_amount0").alias("_s"), F.max("order_time").alias("_last")
+    )
+    wb = Window.partitionBy("customer_id").orderBy("_b")
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        "customer_id", "_b",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_s").over(before), F.lit(0.0)).alias("_s_before"),
+        F.lag("_last").over(wb).alias("_last_before"),
+    )
+    return local.join(offsets, ["customer_id", "_b"]).select(
+        "file_id", "line_no", "customer_id", "order_time", "amount",
+        (F.col("_seq") + F.col("_n_before")).cast("bigint").alias("seq"),
+        (F.col("_s_before") + F.col("_run")).alias("running_revenue"),
+        F.coalesce(F.col("_prev"), F.col("_last_before")).alias("prev_time"),
+    )
 
 
 def customer_running_spend(feed: DataFrame) -> DataFrame:
     """Each customer's orders in time order with a sequence number and cumulative
     revenue (NaN amounts count as 0)."""
-    orders, w = _sequenced(feed)
-    cum = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    amount0 = F.when(F.isnan("amount"), F.lit(0.0)).otherwise(F.col("amount"))
-    return orders.select(
-        "file_id", "line_no", "customer_id", F.col("order_time"), "amount",
-        F.row_number().over(w).cast("bigint").alias("seq"),
-        F.sum(amount0).over(cum).alias("running_revenue"),
+    return sequenced_orders(feed).select(
+        "file_id", "line_no", "customer_id", "order_time", "amount", "seq", "running_revenue"
     )
 
 
 def customer_order_gaps(feed: DataFrame) -> DataFrame:
     """Seconds since the same customer's previous order (null for the first)."""
-    orders, w = _sequenced(feed)
-    t = F.unix_seconds("order_time")
-    return orders.select(
-        "file_id", "line_no", "customer_id",
-        F.row_number().over(w).cast("bigint").alias("seq"),
-        (t - F.lag(t).over(w)).cast("bigint").alias("gap_seconds"),
+    return sequenced_orders(feed).select(
+        "file_id", "line_no", "customer_id", "seq",
+        (F.unix_seconds("order_time") - F.unix_seconds("prev_time")).cast("bigint").alias("gap_seconds"),
     )
 
 
