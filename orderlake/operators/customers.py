@@ -22,6 +22,40 @@ VERSIONED = ["name", "email", "country", "city"]
 # below; tests compare the Spark plans with them. Revenue leaves NaN amounts out.
 _REVENUE_SQL = "coalesce(sum(amount) FILTER (WHERE NOT isnan(amount)), 0.0::DOUBLE)"
 
+_CUSTOMER_RECORDS_SQL = """
+SELECT r.customer_id, r.ingest_ts, f.modified_at, r.line_no, r.name, r.email, r.country, r.city, r.created_at
+FROM feed_records r LEFT JOIN feed_files f USING (file_id) WHERE r.record_type = 'customer'
+"""
+
+_NEWEST_ORDER_SQL = "ingest_ts NULLS FIRST, modified_at NULLS FIRST, line_no NULLS FIRST"
+
+CUSTOMER_CURRENT_SQL = f"""
+SELECT customer_id,
+  arg_max(struct_pack(name, email, country, city, created_at), struct_pack(ingest_ts, modified_at, line_no)).name AS name,
+  arg_max(struct_pack(name, email, country, city, created_at), struct_pack(ingest_ts, modified_at, line_no)).email AS email,
+  arg_max(struct_pack(name, email, country, city, created_at), struct_pack(ingest_ts, modified_at, line_no)).country AS country,
+  arg_max(struct_pack(name, email, country, city, created_at), struct_pack(ingest_ts, modified_at, line_no)).city AS city,
+  arg_max(struct_pack(name, email, country, city, created_at), struct_pack(ingest_ts, modified_at, line_no)).created_at
+    AS created_at,
+  min(ingest_ts) AS first_seen, max(ingest_ts) AS last_seen, count(*) AS records
+FROM ({_CUSTOMER_RECORDS_SQL}) c GROUP BY customer_id
+"""
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH marked AS (
+  SELECT *, row_number() OVER w AS rn, lag(struct_pack(name, email, country, city)) OVER w AS prev
+  FROM ({_CUSTOMER_RECORDS_SQL}) c
+  WINDOW w AS (PARTITION BY customer_id ORDER BY {_NEWEST_ORDER_SQL})
+), starts AS (
+  SELECT * FROM marked WHERE rn = 1 OR prev IS DISTINCT FROM struct_pack(name, email, country, city)
+)
+SELECT customer_id, CAST(row_number() OVER v AS INTEGER) AS version, ingest_ts AS valid_from,
+  lead(ingest_ts) OVER v AS valid_to, name, email, country, city,
+  row_number() OVER v = count(*) OVER (PARTITION BY customer_id) AS is_current
+FROM starts
+WINDOW v AS (PARTITION BY customer_id ORDER BY {_NEWEST_ORDER_SQL})
+"""
+
 CUSTOMER_ORDER_SUMMARY_SQL = f"""
 SELECT customer_id, count(*) AS orders, sum(quantity) AS units, {_REVENUE_SQL} AS revenue,
   min(order_time) AS first_order, max(order_time) AS last_order, count(DISTINCT file_id) AS files
@@ -122,29 +156,65 @@ def customer_current(feed: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def customer_history(feed: DataFrame, listing: DataFrame) -> DataFrame:
+def _join_on_bucket(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Join per-bucket rows back on (customer_id, _b); a null customer id is a group of
+    its own, so the match is null-safe."""
+    r = right.withColumnRenamed("customer_id", "_r_customer").withColumnRenamed("_b", "_r_b")
+    cond = left["customer_id"].eqNullSafe(r["_r_customer"]) & (left["_b"] == r["_r_b"])
+    return left.join(r, cond).drop("_r_customer", "_r_b")
+
+
+def customer_history(feed: DataFrame, listing: DataFrame, bucket_chars: int = 13) -> DataFrame:
     """Slowly changing history: a new version at the first record of a customer and at
     every record whose name, email, country or city differ from the previous record's
-    (nulls equal). Validity runs from the version's first ingest time to the next
-    version's."""
-    recs = customer_records(feed, listing)
+    (nulls equal). Records are ordered by ingest time text, file modification time and
+    line. Validity runs from the version's first ingest time to the next version's.
+
+    A customer with very many records must not land in one task, so records are cut into
+    buckets by the first ``bucket_chars`` characters of their ingest time (the hour).
+    Comparisons and numbering run inside each (customer, bucket); the last record, the
+    number of versions and the first version start of neighbouring buckets come from one
+    small row per (customer, bucket).
+    """
     order = [F.col("ingest_ts"), F.col("modified_at"), F.col("line_no")]
-    w = Window.partitionBy("customer_id").orderBy(*order)
+    key = F.struct(*order)
     attrs = F.struct(*[F.col(c) for c in VERSIONED])
-    prev = F.lag(attrs).over(w)
-    starts = recs.select(
+    recs = customer_records(feed, listing).select(
         "customer_id", "ingest_ts", "modified_at", "line_no", *VERSIONED,
-        (F.row_number().over(w) == 1).alias("_first"), prev.alias("_prev"),
-    ).filter(F.col("_first") | ~F.col("_prev").eqNullSafe(F.struct(*[F.col(c) for c in VERSIONED])))
-    wv = Window.partitionBy("customer_id").orderBy(*order)
-    versions = starts.select(
+        # null and empty ingest times share the first bucket; the order inside keeps null first
+        F.coalesce(F.substring("ingest_ts", 1, bucket_chars), F.lit("")).alias("_b"),
+    )
+    w = Window.partitionBy("customer_id", "_b").orderBy(*order)
+    wb = Window.partitionBy("customer_id").orderBy("_b")
+    last_of_bucket = recs.groupBy("customer_id", "_b").agg(F.max_by(attrs, key).alias("_last"))
+    last_before = last_of_bucket.select("customer_id", "_b", F.lag("_last").over(wb).alias("_last_before"))
+    compared = _join_on_bucket(recs.select("*", F.lag(attrs).over(w).alias("_prev")), last_before)
+    prev = F.coalesce(F.col("_prev"), F.col("_last_before"))
+    starts = compared.filter(prev.isNull() | ~prev.eqNullSafe(attrs)).select(
+        "customer_id", "_b", "ingest_ts", "modified_at", "line_no", *VERSIONED
+    )
+    per_bucket = starts.groupBy("customer_id", "_b").agg(
+        F.count(F.lit(1)).alias("_n"), F.min_by(F.struct("ingest_ts"), key).alias("_first")
+    )
+    before = wb.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        "customer_id", "_b",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_n_before"),
+        F.lead("_first").over(wb).alias("_next_bucket_start"),
+    )
+    numbered = _join_on_bucket(
+        starts.select("*", F.row_number().over(w).alias("_v"), F.lead(F.struct("ingest_ts")).over(w).alias("_next")),
+        offsets,
+    )
+    nxt = F.coalesce(F.col("_next"), F.col("_next_bucket_start"))
+    return numbered.select(
         "customer_id",
-        F.row_number().over(wv).cast("int").alias("version"),
+        (F.col("_v") + F.col("_n_before")).cast("int").alias("version"),
         F.col("ingest_ts").alias("valid_from"),
-        F.lead("ingest_ts").over(wv).alias("valid_to"),
+        nxt["ingest_ts"].alias("valid_to"),
         *VERSIONED,
+        nxt.isNull().alias("is_current"),
     )
-    return versions.select("*", F.col("valid_to").isNull().alias("is_current"))
 
 
 def _normalized_email(c: Column) -> Column:
