@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.operators import catalog, cleaning, customers, feed, models, quality, reports, warehouse
 from orderlake.plans.tables import checkpoint_root, feed_as_text, read_table, work_folder
-from orderlake.sources import landing, sinks
+from orderlake.sources import landing, sinks, versioned
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,11 +402,13 @@ def evolve_registered_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_failure_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train a payment failure model on archived payments, save it below the checkpoint
-    root, and score the labelled payments of the recent landing files."""
+    root, score the labelled payments of the recent landing files and write the scores
+    as a table there; returns the written scores."""
     model = models.train_failure_model(models.labelled_payments(_feed(spark, folder)))
     model.write().overwrite().save(work_folder(spark, "models/payment_failure"))
     landing_records = landing.readable_records(_parsed_lines(spark, folder))
-    return models.score_payments(model, models.labelled_payments(landing_records))
+    scored = models.score_payments(model, models.labelled_payments(landing_records))
+    return spark.read.parquet(versioned.write_next(scored, work_folder(spark, "scored_payments")))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
