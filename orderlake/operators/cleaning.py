@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import (
+    PRODUCT_NAMES,
     amount_was_repaired,
     assign_product,
     format_order_date,
@@ -76,6 +77,22 @@ FROM (
 # Reference SQL of the order records the cleaning job keeps, one per record.
 VALID_ORDERS_SQL = f"SELECT * FROM ({ORDER_RECORDS_SQL}) o WHERE drop_reason IS NULL"
 
+_PRODUCT_LIST_SQL = "[" + ", ".join("'" + n + "'" for n in PRODUCT_NAMES) + "]"
+
+# Reference SQL of the backfill cleaning job (seven columns after file_id). It calls
+# ``xxhash64(text) -> BIGINT`` (Spark's XXH64 with seed 42, 42 for null), which DuckDB
+# lacks; the caller registers it before running the text.
+CLEAN_ALL_BATCHES_SQL = f"""
+SELECT v.file_id, v.order_id,
+  'CUST-' || lpad(CAST(abs(xxhash64(v.customer_id) % 1000000) AS VARCHAR), 6, '0') AS customer_id,
+  CASE WHEN v.order_time IS NOT NULL THEN substr(v.order_date, 1, 10) END AS order_date,
+  list_element({_PRODUCT_LIST_SQL}, CAST(abs(xxhash64(v.order_id) % 12) AS INTEGER) + 1) AS product,
+  v.quantity, v.amount AS order_amount, lower(coalesce(p.status, 'unknown')) AS payment_status
+FROM ({VALID_ORDERS_SQL}) v
+LEFT JOIN (SELECT file_id, order_id, status FROM feed_records WHERE record_type = 'payment') p
+  ON v.file_id = p.file_id AND v.order_id = p.order_id
+"""
+
 
 def _dtype(df: DataFrame, name: str):
     return df.schema[name].dataType

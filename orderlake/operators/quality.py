@@ -118,6 +118,15 @@ SELECT file_id, count(*) AS dated_orders, count(*) FILTER (WHERE lag > 2678400)
 FROM dated GROUP BY file_id
 """
 
+# Calls ``xxhash64(text) -> BIGINT`` (Spark's XXH64, seed 42), which the caller registers.
+SHORT_ID_COLLISIONS_SQL = """
+SELECT 'CUST-' || lpad(CAST(abs(xxhash64(customer_id) % 1000000) AS VARCHAR), 6, '0') AS short_id,
+  count(*) AS customer_ids
+FROM (SELECT DISTINCT customer_id FROM feed_records
+      WHERE record_type IN ('customer', 'order') AND customer_id IS NOT NULL) ids
+GROUP BY 1 HAVING count(*) > 1
+"""
+
 PRODUCT_PRICE_STATS_SQL = """
 SELECT product_id, count(*) AS orders, min(price) AS min_price, max(price) AS max_price,
   avg(price) AS avg_price, max(price) / min(price) AS spread

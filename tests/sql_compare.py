@@ -9,14 +9,26 @@ import os
 from decimal import Decimal
 
 import duckdb
+import xxhash
+from duckdb.sqltypes import BIGINT, VARCHAR
 
 TABLES = ("feed_records", "feed_files", "feed_lines", "staged_lines", "loaded_orders", "registered_columns",
           "customer", "orders")
 
 
+def spark_xxhash64(s: str | None) -> int:
+    """Spark's ``xxhash64`` of one text value: XXH64 of its UTF-8 bytes with seed 42, as a
+    signed 64-bit number; null hashes to the seed."""
+    if s is None:
+        return 42
+    h = xxhash.xxh64_intdigest(s.encode("utf-8"), seed=42)
+    return h - 2**64 if h >= 2**63 else h
+
+
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.create_function("xxhash64", spark_xxhash64, [VARCHAR], BIGINT, null_handling="special")
     for t in TABLES:
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
