@@ -239,14 +239,15 @@ def _normalized_email(c: Column) -> Column:
     return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
 
 
-def identity_clusters(feed: DataFrame, max_iterations: int = 50) -> DataFrame:
+def identity_clusters(feed: DataFrame) -> DataFrame:
     """Connected components of customer ids linked by a shared (trimmed, lower-cased)
     email. Each id's cluster is named by its smallest id.
 
     Label propagation over the id-email bipartite graph: each round takes the least label
     per email, then per id, with two aggregations and a join. Labels are checkpointed to
-    the session's checkpoint folder every round so the plan does not grow; the loop ends
-    when no label changes (the graph's diameter bounds the rounds).
+    the session's checkpoint folder every round so the plan does not grow. Labels only
+    decrease, so the loop always ends; it ends when no label changes, after at most as
+    many rounds as the longest chain of shared emails.
     """
     cust = feed.filter(F.col("record_type") == CUSTOMER).filter(F.col("customer_id").isNotNull())
     ids = cust.select("customer_id").distinct()
@@ -256,7 +257,7 @@ def identity_clusters(feed: DataFrame, max_iterations: int = 50) -> DataFrame:
         .distinct()
     )
     labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    for _ in range(max_iterations):
+    while True:
         per_email = edges.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("label"))
         new = edges.join(per_email, "email").groupBy("customer_id").agg(F.min("label").alias("label"))
         new = new.checkpoint()
