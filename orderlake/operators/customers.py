@@ -281,7 +281,7 @@ def valid_order_facts(feed: DataFrame) -> DataFrame:
     return valid_orders(feed, keep=["file_id", "line_no", "category", "brand", "product_id", "discount_pct"])
 
 
-def _revenue(c: str = "amount") -> Column:
+def revenue(c: str = "amount") -> Column:
     """Sum leaving NaN out; 0 when nothing is left."""
     return F.coalesce(F.sum(F.when(~F.isnan(c), F.col(c))), F.lit(0.0))
 
@@ -292,7 +292,7 @@ def customer_order_summary(feed: DataFrame) -> DataFrame:
     return valid_order_facts(feed).groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.sum("quantity").cast("bigint").alias("units"),
-        _revenue().alias("revenue"),
+        revenue().alias("revenue"),
         F.min("order_time").alias("first_order"),
         F.max("order_time").alias("last_order"),
         F.countDistinct("file_id").cast("bigint").alias("files"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.operators.cleaning import ORDER, PAYMENT, VALID_ORDERS_SQL
+from orderlake.operators.customers import revenue as _revenue
 from orderlake.operators.customers import valid_order_facts
 
 QUANTILES = (0.25, 0.5, 0.75, 0.99)
@@ -51,11 +52,6 @@ FROM ({VALID_ORDERS_SQL}) v WHERE order_time IS NOT NULL GROUP BY ALL
 """
 
 
-def _revenue(c: str = "amount") -> Column:
-    """Sum leaving NaN out; 0 when nothing is left."""
-    return F.coalesce(F.sum(F.when(~F.isnan(c), F.col(c))), F.lit(0.0))
-
-
 def _strip(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
