@@ -91,6 +91,22 @@ CUSTOMER_ORDER_GAPS_SQL = f"""
 SELECT file_id, line_no, customer_id, seq, CAST(gap AS BIGINT) AS gap_seconds FROM ({_SEQUENCED_SQL}) s
 """
 
+RFM_SCORES_SQL = f"""
+WITH base AS (
+  SELECT customer_id, CAST(date_diff('day', CAST(last_order AS DATE), DATE '2026-09-01') AS INTEGER) AS recency_days,
+    orders AS frequency, revenue AS monetary
+  FROM ({CUSTOMER_ORDER_SUMMARY_SQL}) s WHERE customer_id IS NOT NULL
+), n AS (SELECT count(recency_days) AS n_r, count(frequency) AS n_f, count(monetary) AS n_m FROM base)
+SELECT customer_id, recency_days, frequency, monetary,
+  CASE WHEN recency_days IS NOT NULL THEN CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC NULLS LAST) - 1)
+    / n_r) AS INTEGER) END AS r_score,
+  CASE WHEN frequency IS NOT NULL THEN CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency ASC NULLS LAST) - 1)
+    / n_f) AS INTEGER) END AS f_score,
+  CASE WHEN monetary IS NOT NULL THEN CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary ASC NULLS LAST) - 1)
+    / n_m) AS INTEGER) END AS m_score
+FROM base, n
+"""
+
 NEW_CUSTOMERS_DAILY_SQL = """
 SELECT day, new_customers, sum(new_customers) OVER (ORDER BY day) AS cumulative
 FROM (
@@ -337,7 +353,8 @@ def rfm_scores(summary: DataFrame, as_of: str = "2026-09-01") -> DataFrame:
     """Recency, frequency and monetary scores 1..5 for customers with valid orders.
 
     score = 1 + floor(5b/n), n = customers with the measure, b = those strictly worse
-    (more days; fewer orders; less revenue). Equal values share a score.
+    (more days; fewer orders; less revenue). Equal values share a score. Needs the
+    session's checkpoint folder.
     """
     base = summary.filter(F.col("customer_id").isNotNull()).select(
         "customer_id",
@@ -346,6 +363,9 @@ def rfm_scores(summary: DataFrame, as_of: str = "2026-09-01") -> DataFrame:
         F.col("orders").alias("frequency"),
         F.col("revenue").alias("monetary"),
     ).withColumn("_neg_recency", -F.col("recency_days"))
+    # one row per customer, read by three quantile passes and three joins: computed once
+    # into the shared checkpoint folder instead of re-aggregating the feed each time
+    base = base.checkpoint()
     scored = count_below(base, "_neg_recency", "_b_r")
     scored = count_below(scored, "frequency", "_b_f")
     scored = count_below(scored, "monetary", "_b_m")
