@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import label_by_bands
-from orderlake.llm.texts import constants
+from orderlake.llm.texts import constants, free_name
 from orderlake.plans.tables import checkpoint_root
 
 #: Characters in a run.
@@ -87,12 +87,12 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with their columns, each text without the lines that equal or resemble an earlier line.
 
     Blank lines stay. Null and empty texts stay as they are; a document of repeated lines alone becomes
-    empty. Rows with the same doc_id and text are one document and stay alike. n_removed_lines is added.
+    empty. Rows with the same doc_id and text are one document and stay alike. n_removed_lines is added, or
+    takes the place of a column of that name.
     """
-    removed = repeated_lines(docs).toDF("removed_row", "removed")
-    lines = F.split("text", "\n")
-    rest = F.array_join(F.filter(F.transform(lines, lambda x, i: F.when(~F.array_contains("removed", i), x)), lambda x: x.isNotNull()), "\n")
-    joined = docs.withColumn("text_row", F.xxhash64("doc_id", "text")).join(removed, F.col("text_row") == F.col("removed_row"), "left")
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(rest)
-    counted = joined.withColumns({"text": text, "n_removed_lines": F.coalesce(F.size("removed"), F.lit(0))})
-    return counted.select(*docs.columns, "n_removed_lines")
+    row, removed_row, removed = (free_name(docs, n) for n in ("row", "removed_row", "removed"))
+    kept = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.when(~F.array_contains(removed, i), x)), lambda x: x.isNotNull())
+    found = repeated_lines(docs.select("doc_id", "text")).toDF(removed_row, removed)
+    joined = docs.withColumn(row, F.xxhash64("doc_id", "text")).join(found, F.col(row) == F.col(removed_row), "left")
+    text = F.when(F.col(removed).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return joined.withColumns({"text": text, "n_removed_lines": F.coalesce(F.size(removed), F.lit(0))}).select(*(c for c in docs.columns if c != "n_removed_lines"), "n_removed_lines")

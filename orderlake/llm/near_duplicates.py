@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import label_by_bands
-from orderlake.llm.texts import constants, map_rows, mix, word_hashes
+from orderlake.llm.texts import constants, free_name, map_rows, mix, word_hashes
 from orderlake.plans.tables import checkpoint_root
 
 SHINGLE = 5
@@ -120,8 +120,8 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 def group_documents(docs: DataFrame) -> DataFrame:
     """Groups of near-duplicate documents.
 
-    Returns for each row of ``docs``: doc_id, n_shingles, component_id (smallest doc_id of its group) and
-    kept (doc_id is that one). Null and empty texts have no runs and form groups of their own. Rows with
+    Returns for each row of ``docs``: doc_id, text_id (a hash of the text), n_shingles, component_id (smallest
+    doc_id of its group) and kept (doc_id is that one). Null and empty texts have no runs and form groups of their own. Rows with
     the same doc_id are compared by their texts like any others. Null ids never name a group that has
     another id.
     """
@@ -134,4 +134,15 @@ def group_documents(docs: DataFrame) -> DataFrame:
     labelled = sketched.join(groups, F.col("set_id") == F.col("linked"), "left").withColumn("label", F.coalesce("component", "set_id"))
     smallest = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
     grouped = labelled.join(smallest, "label", "left").withColumn("component_id", F.coalesce("smallest", "doc_id"))
-    return grouped.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+    return grouped.select("doc_id", "text_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
+def first_of_groups(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns, of each group of near-duplicates the document with the smallest doc_id alone.
+
+    Repeated rows count once. Documents without words stay, and so do those of groups without any id.
+    """
+    row, kept_row = free_name(docs, "row"), free_name(docs, "kept_row")
+    kept = group_documents(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.xxhash64("doc_id", "text_id").alias(kept_row))
+    keyed = docs.withColumn(row, F.xxhash64("doc_id", F.xxhash64("text")))
+    return keyed.join(kept, F.col(row) == F.col(kept_row), "left_semi").dropDuplicates([row]).drop(row)

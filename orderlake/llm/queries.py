@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, fertility, licenses, packing, toxicity
+from orderlake.llm import bpe, fertility, licenses, likelihood, lines, near_duplicates, neighbours, packing, passages, toxicity
 from orderlake.llm.texts import read_table
 
 
@@ -21,6 +21,16 @@ def vocabulary(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents have."""
+    return passages.digest_remaining(read_table(spark, sf_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that equal or resemble an earlier line."""
+    return lines.without_repeated_lines(read_table(spark, sf_dir, "documents")).select("doc_id", "text", "n_removed_lines")
+
+
 def token_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Word statistics and tokeniser fertility of every document, and whether it is kept."""
     return fertility.judge_texts(read_table(spark, sf_dir, "documents"), vocabulary("piece_bpe_32k.model").read_bytes()).select(
@@ -33,6 +43,21 @@ def license_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return licenses.scan_documents(read_table(spark, sf_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document under a network trained on all documents."""
+    return likelihood.score_documents(read_table(spark, sf_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose vec_id is divisible by 20."""
+    return neighbours.nearest_neighbours(read_table(spark, sf_dir, "embeddings"), every=20)
+
+
+def near_duplicates_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, and whether it is the one to keep."""
+    return near_duplicates.group_documents(read_table(spark, sf_dir, "documents")).drop("text_id")
+
+
 def encoding_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe.digest_documents(read_table(spark, sf_dir, "documents"), vocabulary("byte_bpe_50k.json").read_text())

@@ -18,6 +18,14 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``rows`` has it."""
+    taken = {c.lower() for c in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def map_rows(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``work`` to Arrow batches; it returns the result's columns by name.
 
