@@ -29,15 +29,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a local-mode session without one, a fresh folder is created and set, so tests and
     single-machine runs work; a cluster session without the setting is refused.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
+    if named and not current:
+        spark.sparkContext.setCheckpointDir(named)
+    if named or current:
+        return named or current
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    folder = tempfile.mkdtemp(prefix="orderlake-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="orderlake-ckpt-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
