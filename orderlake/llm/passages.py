@@ -39,6 +39,7 @@ PLACES = WINDOW - GRAM + 1
 #: Bytes of a block's key: from the anchor on, before the anchor (backwards), and both lengths.
 WIDTH = WINDOW + PLACES - 1 + 2
 CHUNK_BYTES = 4 << 20
+STRETCH_BYTES = 1 << 17
 LAST_ID = np.iinfo(np.int64).max
 
 _MULTIPLIERS = constants(2, 6)
@@ -54,30 +55,44 @@ class Chunk:
         lengths = np.array([len(t) for t in self.texts], np.int64)
         self.starts = np.cumsum(lengths) - lengths
         self.data = np.frombuffer(b"".join(self.texts) + bytes(2 * WINDOW), np.uint8)
-        windows = np.maximum(lengths - WINDOW + 1, 0)
-        n = int(lengths.sum())
+        #: For each block: anchor, first and last window, and fingerprint of the anchor's bytes.
+        parts = [self._blocks(*stretch) for stretch in self._stretches(lengths)]
+        self.anchor, self.low, self.high, self.print = map(np.concatenate, zip(*parts, strict=True))
+        self.document = np.searchsorted(self.starts, self.low, "right") - 1
+
+    def _stretches(self, lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+        """First and last document, exclusive, of stretches short enough for the processor's cache."""
+        stretch = (np.cumsum(lengths) - 1) // STRETCH_BYTES
+        edges = np.flatnonzero(np.diff(stretch, prepend=-2, append=np.iinfo(np.int64).max))
+        yield from zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)
+
+    def _blocks(self, first: int, last: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The blocks of some neighbouring documents."""
+        lengths = np.array([len(t) for t in self.texts[first:last]], np.int64)
+        origin, size = int(self.starts[first]), int(lengths.sum())
+        part = self.data[origin : origin + size + 2 * WINDOW].astype(np.uint64)
         # The first gram bytes as two numbers, by doubling: 1, 2, 4 and 8 bytes.
-        part = self.data.astype(np.uint64)
-        for size in (1, 2, 4):
-            part = part[:-size] | (part[size:] << np.uint64(8 * size))
-        grams = mix(part[:-8] * _MULTIPLIERS[0] + mix(part[8:] * _MULTIPLIERS[1]))[: n + PLACES]
-        least = (grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
+        for step in (1, 2, 4):
+            part = part[:-step] | (part[step:] << np.uint64(8 * step))
+        grams = mix(part[:-8] * _MULTIPLIERS[0] + (part[8:] ^ (part[8:] >> np.uint64(29))) * _MULTIPLIERS[1])[: size + PLACES]
+        least = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
         reach = 1
         while reach * 2 <= PLACES:
             least = np.minimum(least[:-reach], least[reach:])
             reach *= 2
         if reach < PLACES:
             least = np.minimum(least[: len(least) - (PLACES - reach)], least[PLACES - reach :])
-        first = np.cumsum(windows) - windows
-        at = np.arange(windows.sum()) + np.repeat(self.starts - first, windows)
-        anchors = (least[at] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        new = np.flatnonzero(np.diff(anchors, prepend=-1))
-        #: For each block: anchor, first and last window, document, fingerprint of the anchor's bytes.
-        self.anchor, self.low = anchors[new], at[new]
-        self.high = at[np.append(new[1:], len(at))[: len(new)] - 1] if len(new) else self.low
-        self.document = np.searchsorted(self.starts, self.low, "right") - 1
-        # Empty documents share their start with the next one; the last of them holds the bytes.
-        self.print = grams[self.anchor] >> np.uint64(16)
+        anchors = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        # Places whose window would run into the next document belong to no block.
+        inside = np.ones(len(anchors), bool)
+        for end, length in zip(np.cumsum(lengths).tolist(), lengths.tolist(), strict=True):
+            inside[end - min(length, WINDOW - 1) : end] = False
+        inside[size:] = False
+        change = np.flatnonzero(np.diff(np.where(inside, anchors, -1), prepend=-1, append=-1))
+        low, high = change, np.append(change[1:], len(anchors)) - 1
+        held = np.append(inside, False)[low]
+        low, high = low[held], high[held]
+        return anchors[low] + origin, low + origin, high + origin, grams[anchors[low]] >> np.uint64(16)
 
     def prints(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Distinct fingerprints, the block's place among them, and which of them occur in two documents here."""
