@@ -45,10 +45,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots.select("node", "node"))
 
 
-def label_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """node and label of all nodes; nodes that links connect share a label."""
-    found = connected_components(links).toDF("linked", "component")
-    return nodes.select("node").join(found, F.col("node") == F.col("linked"), "left").select("node", F.coalesce("component", "node").alias("label"))
+def roots(parents: DataFrame) -> DataFrame:
+    """The last ancestor of each node of a forest.
+
+    ``parents`` has node and parent, one row for each node that has a smaller parent. Each round doubles the
+    steps that a row has gone, so few rounds suffice.
+    """
+    found = parents.checkpoint()
+    while True:
+        above = found.toDF("of", "next")
+        further = found.join(above, F.col("parent") == F.col("of"), "left")
+        moved = further.select("node", F.coalesce("next", "parent").alias("parent"), F.col("next").isNotNull().alias("moved")).checkpoint()
+        found = moved.drop("moved")
+        if moved.where("moved").isEmpty():
+            return found
 
 
 def label_by_bands(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -63,7 +73,10 @@ def label_by_bands(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]
     pairs = members.where("node > first").groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).select("a", "b")
     links = confirm(pairs).checkpoint()
 
-    labelled = members.select("band", "node").join(label_nodes(members.select("node").distinct(), links), "node").checkpoint()
+    # Each node was compared with one smaller node, so the links form a forest.
+    trees = roots(links.select(F.col("b").alias("node"), F.col("a").alias("parent"))).toDF("linked", "root")
+    labelled = members.select("band", "node").join(trees, F.col("node") == F.col("linked"), "left").select("band", "node", F.coalesce("root", "node").alias("label"))
+    labelled = labelled.checkpoint()
     sizes = labelled.groupBy("band", "label").count()
     most = sizes.groupBy("band").agg(F.max_by("label", F.struct("count", "label")).alias("usual"), F.count("*").alias("labels")).where("labels > 1")
     mixed = labelled.join(most, "band").select("band", "node", "label", "usual")
@@ -74,5 +87,12 @@ def label_by_bands(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]
         .select(F.least("node", "o_node").alias("a"), F.greatest("node", "o_node").alias("b"))
         .distinct()
         .join(pairs, ["a", "b"], "left_anti")
+        .checkpoint()
     )
-    return connected_components(links.union(confirm(across))).toDF("linked", "component")
+    grown = trees.union(trees.select("root", "root").distinct()).toDF("linked", "component")
+    if across.isEmpty():
+        return grown
+    more = confirm(across).checkpoint()
+    if more.isEmpty():
+        return grown
+    return connected_components(links.union(more)).toDF("linked", "component")

@@ -44,7 +44,8 @@ class Training:
     filters: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     #: Texts read in training, over several rounds if there are fewer.
-    steps: int = 45_000
+    steps: int = 25_000
+    most_rounds: int = 30
     rate: float = 0.05
     seed: int = 7
 
@@ -105,7 +106,7 @@ class TextNetwork:
         t = self.training
         self._start(texts, toxic)
         rng = np.random.default_rng(t.seed)
-        rounds = -(-t.steps // max(len(texts), 1))
+        rounds = min(t.most_rounds, -(-t.steps // max(len(texts), 1)))
         for done in range(rounds):
             rate = t.rate / (1 + 5 * done / rounds)
             order = rng.permutation(len(texts))
