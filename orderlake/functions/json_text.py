@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT_COLUMN = "_corrupt_record"
 BOM = "﻿"
 
 
@@ -27,11 +26,27 @@ def is_blank(line: Column) -> Column:
     return F.coalesce(line.rlike(r"^\s*$"), F.lit(True))
 
 
-def _literal_token(text: Column, key: str) -> Column:
-    """Unquoted scalar token (number, NaN, true, false, null) written for ``key`` in a flat
-    JSON object; empty when the value is a string, an object, an array or absent."""
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_NESTED = r"[{\[](?:[^{}\[\]\"]|" + _STRING + r")*+[}\]]"
+#: Nesting deeper than this below the top level does not occur in feeds and is left as it is.
+_DEPTH = 6
+
+
+def top_level(text: Column) -> Column:
+    """The inside of a JSON object, with each nested object or array as an empty string, so
+    that only the object's own keys are left to match."""
+    inside = F.regexp_replace(text, r"^\s*\{|\}\s*$", "")
+    flat = inside
+    for _ in range(_DEPTH):
+        flat = F.regexp_replace(flat, _NESTED, '""')
+    return F.when(F.regexp_replace(inside, _STRING, "").rlike(r"[{\[]"), flat).otherwise(inside)
+
+
+def _literal_token(inside: Column, key: str) -> Column:
+    """Unquoted scalar token (number, NaN, true, false, null) written for ``key`` in the inside
+    of a flat JSON object; empty when the value is a string, an object, an array or absent."""
     pattern = '"' + key + r'"\s*:\s*([^\s,}\]\[{"][^\s,}\]]*)'
-    return F.regexp_extract(text, pattern, 1)
+    return F.regexp_extract(inside, pattern, 1)
 
 
 def parse_json_fields(line: Column, fields: list[str]) -> tuple[Column, dict[str, Column]]:
@@ -42,23 +57,16 @@ def parse_json_fields(line: Column, fields: list[str]) -> tuple[Column, dict[str
     Keys match exactly; keys not asked for are ignored.
     """
     text = strip_bom(line)
-    schema = T.StructType(
-        [T.StructField(f, T.StringType(), True) for f in fields]
-        + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
-    )
-    parsed = F.from_json(
-        text,
-        schema,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowNonNumericNumbers": "true"},
-    )
-    malformed = (
-        parsed.isNull()
-        | parsed[CORRUPT_COLUMN].isNotNull()
-        | ~F.rtrim(F.regexp_replace(text, r"\s+$", "")).endswith("}")
-    )
+    schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
+    # Read as the only element of an array, so that anything beside one object is an error.
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
+    parsed = F.get(items, F.lit(0))
+    malformed = F.coalesce(F.size(items) != 1, F.lit(True)) | parsed.isNull() | ~F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
+    inside = top_level(text)
     out: dict[str, Column] = {}
     for f in fields:
-        token = _literal_token(text, f)
+        token = _literal_token(inside, f)
         value = (
             F.when(malformed, F.lit(None).cast("string"))
             .when(parsed[f].isNull(), F.lit(None).cast("string"))

@@ -12,13 +12,15 @@ Only object metadata is ever collected to the driver (one path at most).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.json_text import is_blank, parse_json_fields
 from orderlake.schemas import FEED_COLUMNS, RECORD_TYPES
 
 JSONL_SUFFIX = ".jsonl"
+#: Put before the name of a copied file.
+REVEALED = "hidden-file"
 
 
 def jsonl_objects(listing: DataFrame) -> DataFrame:
@@ -47,45 +49,45 @@ def latest_raw_file(listing: DataFrame) -> DataFrame:
     )
 
 
-def list_landing_files(spark: SparkSession, root: str, glob: str = "*.jsonl") -> DataFrame:
-    """List files under ``root`` at any depth as ``path, modified_at, size_bytes``.
-
-    Uses the binary file source but selects only metadata, so file contents are never
-    read. A missing root lists nothing. Spark's listing skips names starting with ``_``
-    or ``.`` and, here, zero-byte files.
-    """
+def readable_path(spark: SparkSession, path: str, folder: str) -> str:
+    """``path``, or a copy of the file in ``folder`` under another name if Spark's readers would
+    skip it because its name starts with an underscore or a dot."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    empty = spark.createDataFrame([], "path string, modified_at timestamp, size_bytes bigint")
-    if not fs.exists(hpath):
-        return empty
-    df = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", glob)
-        .load(root)
-        .select(
-            F.col("path"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("length").alias("size_bytes"),
-        )
-    )
-    return df
-
-
-def newest_landing_file(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest ``.jsonl`` file under ``root``, or None when there is none."""
-    files = list_landing_files(spark, root).filter(F.col("path").endswith(JSONL_SUFFIX))
-    rows = files.orderBy(*newest_first()).limit(1).select("path").collect()
-    return rows[0]["path"] if rows else None
-
-
-def read_jsonl_text(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of JSON Lines file(s) at ``path`` as ``file_path, line``."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line")
-    )
+    source = jvm.org.apache.hadoop.fs.Path(path)
+    if not source.getName().startswith(("_", ".")):
+        return path
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(folder, REVEALED + source.getName())
+    copy = jvm.org.apache.hadoop.fs.FileUtil.copy
+    if not copy(source.getFileSystem(conf), source, target.getFileSystem(conf), target, False, conf):
+        raise OSError(f"could not copy {path}")
+    return target.toString()
+
+
+def reveal_hidden_files(spark: SparkSession, root: str, folder: str) -> int:
+    """Copy the ``.jsonl`` files below ``root`` that Spark's readers skip into ``folder``, at the same
+    place below it, and return their number. A copy that is there already stays, so a stream over
+    ``folder`` sees every file once. :func:`original_path` gives back where a copy comes from."""
+    jvm = spark.sparkContext._jvm
+    top = jvm.org.apache.hadoop.fs.Path(root)
+    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    start, copied = fs.makeQualified(top).toUri().getPath().rstrip("/"), 0
+    files = fs.listFiles(top, True)
+    while files.hasNext():
+        path = files.next().getPath()
+        if path.getName().startswith(("_", ".")) and path.getName().endswith(JSONL_SUFFIX):
+            place = folder.rstrip("/") + path.getParent().toUri().getPath()[len(start):]
+            if not fs.exists(jvm.org.apache.hadoop.fs.Path(place, REVEALED + path.getName())):
+                readable_path(spark, path.toString(), place)
+            copied += 1
+    return copied
+
+
+def original_path(path: Column, root: str, folder: str) -> Column:
+    """The path below ``root`` of a file that :func:`reveal_hidden_files` copied into ``folder``;
+    other paths stay."""
+    copy = F.contains(path, F.lit(folder.rstrip("/") + "/"))
+    return F.when(copy, F.replace(F.replace(path, F.lit(folder.rstrip("/")), F.lit(root.rstrip("/"))), F.lit("/" + REVEALED), F.lit("/"))).otherwise(path)
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
