@@ -78,7 +78,7 @@ def label_by_bands(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]
     Returns linked and component for every node with a link.
 
     As long as bands hold many nodes outside their largest group, those are compared with one node of it, another
-    one each time. When that finds no more links, or few pairs are left, all pairs between groups are compared.
+    one each time. When that finds no more links, or no more pairs than members are left, all pairs between groups are compared.
     """
     checkpoint_root(members.sparkSession)
     shared = members.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").drop("last")
@@ -101,7 +101,7 @@ def label_by_bands(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]
             return groups
         mixed = labelled.join(most, "band")
         others = mixed.where("label != usual")
-        if searching and work > 8 * total:
+        if searching and work > total:
             across = others.select(F.least("node", "one").alias("a"), F.greatest("node", "one").alias("b"))
         else:
             searching = False
