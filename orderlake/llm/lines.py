@@ -54,15 +54,23 @@ def line_bands(lines: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs (a, b) of line_ids whose exact share of common runs is large enough."""
+    """The pairs (a, b) of line_ids whose exact share of common runs is large enough.
+
+    The lines themselves travel, and their runs are formed pair by pair: runs take many times a line's space.
+    """
     pairs = pairs.checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
     texts = lines.select("line_id", "line").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
-    units = texts.select("line_id", F.encode("line", "UTF-16BE").alias("units"))
-    sets = units.select("line_id", F.array_distinct(F.transform(run_places(F.col("units")), lambda i: F.xxhash64(run_at(F.col("units"), i)))).alias("runs")).checkpoint()
-    both = pairs.join(sets.toDF("a", "runs_a"), "a").join(sets.toDF("b", "runs_b"), "b")
-    shared = F.size(F.array_intersect("runs_a", "runs_b"))
-    return both.where(100 * shared >= LIMIT * (F.size("runs_a") + F.size("runs_b") - shared)).select("a", "b")
+    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+
+    def runs(line: str) -> Column:
+        units = F.encode(line, "UTF-16BE")
+        return F.array_distinct(F.transform(run_places(units), lambda i: F.xxhash64(run_at(units, i))))
+
+    # The array of one struct makes each line's runs a value that is formed once and read twice.
+    sets = F.array(F.struct(runs("line_a").alias("a"), runs("line_b").alias("b")))
+    alike = F.exists(sets, lambda x: (100 + LIMIT) * F.size(F.array_intersect(x["a"], x["b"])) >= LIMIT * (F.size(x["a"]) + F.size(x["b"])))
+    return both.where(alike).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
