@@ -9,8 +9,6 @@ over all customers are computed per distinct value with bucketed prefix sums
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -188,17 +186,14 @@ def customer_history(feed: DataFrame, listing: DataFrame) -> DataFrame:
     records = customer_records(feed, listing).select(
         "customer_id", "ingest_ts", "modified_at", "line_no", *VERSIONED
     )
-    return customer_versions(records).drop("start_modified_at", "start_line_no")
+    return customer_versions(records)
 
 
-def customer_versions(records: DataFrame, bucket_chars: int = 13, first: Sequence[str] = ()) -> DataFrame:
+def customer_versions(records: DataFrame, bucket_chars: int = 13) -> DataFrame:
     """Versions of customer attributes: a new version at the first record of a customer
     and at every record whose name, email, country or city differ from the previous
-    record's (nulls equal). Records are ordered by the ``first`` columns (small
-    non-negative integers that pin some records ahead, as a merge does), then ingest time
-    text, file modification time and line. Validity runs from the version's first ingest
-    time to the next version's; ``start_modified_at`` and ``start_line_no`` keep the rest
-    of the starting record's position so a later merge can continue the history.
+    record's (nulls equal). Records are ordered by ingest time text, file modification time
+    and line. Validity runs from the version's first ingest time to the next version's.
 
     A customer with very many records must not land in one task, so records are cut into
     buckets by the first ``bucket_chars`` characters of their ingest time (the hour).
@@ -206,15 +201,14 @@ def customer_versions(records: DataFrame, bucket_chars: int = 13, first: Sequenc
     number of versions and the first version start of neighbouring buckets come from one
     small row per (customer, bucket).
     """
-    first = list(first)
-    order = [*[F.col(c) for c in first], F.col("ingest_ts"), F.col("modified_at"), F.col("line_no")]
+    order = [F.col("ingest_ts"), F.col("modified_at"), F.col("line_no")]
     key = F.struct(*order)
     attrs = F.struct(*[F.col(c) for c in VERSIONED])
     hour = F.coalesce(F.substring("ingest_ts", 1, bucket_chars), F.lit(""))
     recs = records.select(
-        "customer_id", *first, "ingest_ts", "modified_at", "line_no", *VERSIONED,
+        "customer_id", "ingest_ts", "modified_at", "line_no", *VERSIONED,
         # null and empty ingest times share the first bucket; the order inside keeps null first
-        F.concat_ws("|", *[F.col(c).cast("string") for c in first], hour).alias("_b"),
+        hour.alias("_b"),
     )
     w = Window.partitionBy("customer_id", "_b").orderBy(*order)
     wb = Window.partitionBy("customer_id").orderBy("_b")
@@ -223,7 +217,7 @@ def customer_versions(records: DataFrame, bucket_chars: int = 13, first: Sequenc
     compared = _join_on_bucket(recs.select("*", F.lag(attrs).over(w).alias("_prev")), last_before)
     prev = F.coalesce(F.col("_prev"), F.col("_last_before"))
     starts = compared.filter(prev.isNull() | ~prev.eqNullSafe(attrs)).select(
-        "customer_id", "_b", *first, "ingest_ts", "modified_at", "line_no", *VERSIONED
+        "customer_id", "_b", "ingest_ts", "modified_at", "line_no", *VERSIONED
     )
     per_bucket = starts.groupBy("customer_id", "_b").agg(
         F.count(F.lit(1)).alias("_n"), F.min_by(F.struct("ingest_ts"), key).alias("_first")
@@ -246,8 +240,6 @@ def customer_versions(records: DataFrame, bucket_chars: int = 13, first: Sequenc
         nxt["ingest_ts"].alias("valid_to"),
         *VERSIONED,
         nxt.isNull().alias("is_current"),
-        F.col("modified_at").alias("start_modified_at"),
-        F.col("line_no").alias("start_line_no"),
     )
 
 

@@ -89,7 +89,8 @@ def payment_feed(orders: DataFrame, ingest_ts: str) -> DataFrame:
         "payment_id": F.concat(F.lit("PAY-"), (k + 100000).cast("string")),
         "payment_type": _pick(PAYMENT_TYPES, k),
         "amount": F.col("o_totalprice"),
-        "status": _pick(PAYMENT_STATUSES, k),
+        # Hashed, so that every payment type has payments of every status.
+        "status": _pick(PAYMENT_STATUSES, F.pmod(F.xxhash64(F.lit("status"), k), F.lit(1000))),
         "payment_date": F.col("_order_date"),
     })
 

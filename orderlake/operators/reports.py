@@ -78,14 +78,17 @@ def top_products_per_category(feed: DataFrame, n: int = 5) -> DataFrame:
 
 def country_revenue(feed: DataFrame, current: DataFrame) -> DataFrame:
     """Revenue per customer country, joining valid orders to the current customer
-    dimension by raw customer id; unknown customers and null countries form one group."""
+    dimension by raw customer id; unknown customers and null countries form one group.
+
+    Orders are summed per customer before the join, so a busy customer id is one row there."""
     dim = current.select("customer_id", F.upper(_strip(F.col("country"))).alias("country"))
-    orders = valid_order_facts(feed).select("customer_id", "amount")
+    orders = valid_order_facts(feed).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), _revenue().alias("revenue"))
     joined = orders.join(dim, "customer_id", "left")
     return joined.groupBy("country").agg(
-        F.countDistinct("customer_id").cast("bigint").alias("customers"),
-        F.count(F.lit(1)).cast("bigint").alias("orders"),
-        _revenue().alias("revenue"),
+        F.count("customer_id").cast("bigint").alias("customers"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("revenue").alias("revenue"),
     )
 
 

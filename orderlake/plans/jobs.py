@@ -3,17 +3,24 @@
 Each job takes ``(spark, folder)``: the folder holds one Parquet file per table
 (``feed_files``, ``feed_records``, ``feed_lines``, ``staged_lines``,
 ``loaded_orders``, ``registered_columns``, ``customer``, ``orders``). A job
-reads what it needs, builds one lazy DataFrame plan with the operators of this
-package and returns it; nothing is collected.
+reads what it needs, builds a DataFrame plan with the operators of this package and
+returns it. Jobs that load, publish, merge or quarantine write their table or files below
+the shared checkpoint folder first and return what they wrote.
 """
 
 from __future__ import annotations
 
+import secrets
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import catalog, cleaning, customers, feed, models, quality, reports, warehouse
-from orderlake.plans.tables import checkpoint_root, feed_as_text, read_table, work_folder
+from orderlake.functions.json_text import render_json_line
+from orderlake.operators import archive, catalog, cleaning, customers, feed, models, privacy, quality, reports, warehouse
+from orderlake.plans import maintenance
+from orderlake.plans.tables import checkpoint_root, feed_as_text, kept_folder, read_table, work_folder
+from orderlake.schemas import FEED_COLUMNS
 from orderlake.sources import landing, sinks, versioned
 
 
@@ -25,6 +32,11 @@ def _parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return landing.parse_feed_lines(read_table(spark, folder, "feed_lines"))
 
 
+def _quarantined(spark: SparkSession, folder: str) -> DataFrame:
+    """What one run wrote to a quarantine table."""
+    return spark.read.parquet(folder).drop("written_at")
+
+
 # ---- landing and cleaning -------------------------------------------------------------
 
 def latest_raw_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,8 +50,10 @@ def parse_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing lines that are not JSON objects or carry an unknown record type."""
-    return landing.quarantine_lines(read_table(spark, folder, "feed_lines"))
+    """Write the landing lines that are not JSON objects or carry an unknown record type to
+    their quarantine table; returns them."""
+    lines = read_table(spark, folder, "feed_lines")
+    return _quarantined(spark, maintenance.quarantine_feed_lines(lines, kept_folder(spark, "quarantine/feed_lines")))
 
 
 def clean_all_batches(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,22 +67,52 @@ def clean_landing_batches(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_orders(records, by=["file_id"])
 
 
-def newest_batch_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of the newest ``.jsonl`` object, from its landing lines or its archived
-    records, with every field as text. Empty when there is no such object."""
-    latest = F.broadcast(latest_raw_file(spark, folder).select("file_id"))  # one row at most
-    lines = landing.readable_records(_parsed_lines(spark, folder)).join(latest, "file_id", "left_semi")
-    archived = feed_as_text(_feed(spark, folder), ["file_id", "line_no"]).join(latest, "file_id", "left_semi")
-    return lines.unionByName(archived)
-
-
 def clean_newest_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaning job over the newest raw batch file: seven cleaned columns."""
-    return cleaning.clean_orders(newest_batch_records(spark, folder), by=[])
+    """The cleaning job: clean the newest raw batch file, from its landing lines or its archived
+    records, publish the rows as one CSV batch and return them. Without a ``.jsonl`` object
+    nothing is published and there are no rows."""
+    newest = latest_raw_file(spark, folder).first()
+    # A literal file id lets the Parquet statistics skip all other files' rows.
+    of_file = F.lit(False) if newest is None else F.col("file_id") == newest["file_id"]
+    lines = landing.readable_records(landing.parse_feed_lines(read_table(spark, folder, "feed_lines").filter(of_file)))
+    archived = feed_as_text(_feed(spark, folder).filter(of_file), ["file_id", "line_no"])
+    clean = cleaning.clean_orders(lines.unionByName(archived), by=["file_id"])
+    if newest is not None:
+        key = spark.range(1).select(F.lit(newest["file_id"]).alias("file_id"))
+        sinks.publish_batches(sinks.csv_text_lines(clean, files=key), work_folder(spark, "stage"), work_folder(spark, "scratch"))
+    return clean.drop("file_id")
+
+
+def archive_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the landing files that the record archive lacks to it, set their bad lines aside
+    and return the archive."""
+    records, lines = _feed(spark, folder), read_table(spark, folder, "feed_lines")
+    root = work_folder(spark, "record_archive")
+    versioned.write_next(archive.widened(records), root)
+    maintenance.archive_files(lines, root, kept_folder(spark, "quarantine/feed_lines"))
+    return versioned.read_latest(spark, root)
+
+
+def order_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every real order of the whole feed once, with its final payment status; returns
+    the ledger."""
+    records = archive.add_files(archive.widened(_feed(spark, folder)), read_table(spark, folder, "feed_lines"))
+    return spark.read.parquet(versioned.write_next(archive.order_ledger(records), work_folder(spark, "order_ledger")))
+
+
+def pseudonymize_feed(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """The archived feed without personal data. Tokens depend on ``secret``, or else on the
+    setting ``spark.orderlake.tokenSecret``; without either, a new secret is drawn."""
+    secret = secret or spark.conf.get("spark.orderlake.tokenSecret", None) or secrets.token_hex(32)
+    return privacy.pseudonymize(_feed(spark, folder), secret)
 
 
 # ---- warehouse ------------------------------------------------------------------------
 
+#: Catalog name of the table that the load recreates.
+ORDERS_TABLE = "warehouse_orders"
+
+
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "staged_lines")
 
@@ -83,19 +127,22 @@ def scan_staged_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_staged_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows the bulk load appends to a freshly recreated orders table."""
-    return warehouse.accepted_rows(_staged(spark, folder))
+    """Recreate the typed orders table, load every staged batch into it and return it."""
+    warehouse.create_orders_table(spark, ORDERS_TABLE, work_folder(spark, ORDERS_TABLE))
+    warehouse.append_orders(warehouse.accepted_rows(_staged(spark, folder)), ORDERS_TABLE)
+    return spark.table(ORDERS_TABLE)
 
 
 def reject_staged_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged rows the load skips, with the first reason."""
-    return warehouse.rejected_rows(_staged(spark, folder))
+    """Write the staged rows that the load skips to their quarantine table, with the first
+    reason; returns them."""
+    return _quarantined(spark, maintenance.quarantine_rejected_rows(
+        _staged(spark, folder), kept_folder(spark, "quarantine/staged_rows")))
 
 
 def validate_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts and schema check of a load of every staged batch."""
-    staged = _staged(spark, folder)
-    return warehouse.validate_load(staged, warehouse.accepted_rows(staged))
+    """Load every staged batch, then compare the loaded table with the staged files."""
+    return warehouse.validate_load(_staged(spark, folder), load_staged_orders(spark, folder))
 
 
 def load_file_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,8 +197,17 @@ def record_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dropped_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Order records the cleaning job drops, with the first broken rule."""
-    return quality.dropped_orders(_feed(spark, folder))
+    """Write the order records that the cleaning job drops to their quarantine table, with the
+    first broken rule; returns them."""
+    return _quarantined(spark, maintenance.quarantine_dropped_orders(
+        _feed(spark, folder), kept_folder(spark, "quarantine/dropped_orders")))
+
+
+def quarantine_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all three quarantine tables in one run and return what it wrote."""
+    return maintenance.quarantine_all(
+        _feed(spark, folder), _staged(spark, folder), read_table(spark, folder, "feed_lines"),
+        kept_folder(spark, "quarantine"), uuid.uuid4().hex)
 
 
 def amount_repair_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,8 +304,20 @@ def product_price_stats(spark: SparkSession, folder: str) -> DataFrame:
 # ---- customers and reports ----------------------------------------------------------
 
 def customer_current(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer dimension: newest record of each customer id wins."""
-    return customers.customer_current(_feed(spark, folder), _listing(spark, folder))
+    """Merge all customer records into a new customer dimension, where the newest record of each
+    customer id wins; returns the dimension."""
+    root = work_folder(spark, "customer_dimension")
+    maintenance.merge_customer_dimension(_feed(spark, folder), _listing(spark, folder), root)
+    return maintenance.read_customer_dimension(spark, root)
+
+
+def merge_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed into a customer dimension in several runs, as its files landed; returns the
+    dimension after the last run."""
+    feed_records, listing, root = _feed(spark, folder), _listing(spark, folder), work_folder(spark, "customer_dimension")
+    for arrived in maintenance.arrival_runs(feed_records, listing):
+        maintenance.merge_customer_dimension(arrived, listing, root)
+    return maintenance.read_customer_dimension(spark, root)
 
 
 def customer_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,6 +325,15 @@ def customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_history(_feed(spark, folder), _listing(spark, folder))
 
 
+def merge_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the feed into a customer history in several runs, as its files landed; returns the
+    history after the last run."""
+    feed_records, listing, root = _feed(spark, folder), _listing(spark, folder), work_folder(spark, "customer_history")
+    for arrived in maintenance.arrival_runs(feed_records, listing):
+        maintenance.merge_customer_history(arrived, listing, root)
+    return maintenance.read_customer_history(spark, root)
+
+
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Customer ids linked through shared email addresses."""
     checkpoint_root(spark)
@@ -353,13 +430,20 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 # ---- files, feed and catalog ---------------------------------------------------------
 
 def conform_unified_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The unified 25-field feed built from the customer and orders tables."""
-    return feed.unified_feed(read_table(spark, folder, "customer"), read_table(spark, folder, "orders"))
+    """Build the unified 25-field feed from the customer and orders tables, write it as JSON
+    Lines and return its records."""
+    records = feed.unified_feed(read_table(spark, folder, "customer"), read_table(spark, folder, "orders"))
+    records.select(render_json_line(FEED_COLUMNS)).write.text(work_folder(spark, "unified_feed"))
+    return records
 
 
 def export_feed_jsonl(spark: SparkSession, folder: str) -> DataFrame:
-    """Archived records rendered back as unified JSON Lines text."""
-    return sinks.feed_json_lines(_feed(spark, folder))
+    """Write the archived records back as unified JSON Lines, one file for each source file at its
+    path below a new folder; returns the lines."""
+    lines = sinks.feed_json_lines(_feed(spark, folder))
+    sinks.write_feed_files(lines, _listing(spark, folder).select("file_id", "path"),
+                           work_folder(spark, "feed_export"), work_folder(spark, "scratch"))
+    return lines
 
 
 def quoted_csv_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -401,15 +485,22 @@ def evolve_registered_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- models --------------------------------------------------------------------------
 
-def payment_failure_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Train a payment failure model on archived payments, save it below the checkpoint
-    root, score the labelled payments of the recent landing files and write the scores
-    as a table there; returns the written scores."""
+def scored_payments_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Train a payment failure model on archived payments, save it under a new version, score the
+    labelled payments of the recent landing files and add the scores to a score table; returns
+    the table, with the version of the model that gave each score."""
+    version, root = uuid.uuid4().hex, work_folder(spark, "scored_payments")
     model = models.train_failure_model(models.labelled_payments(_feed(spark, folder)))
-    model.write().overwrite().save(work_folder(spark, "models/payment_failure"))
+    model.save(f"{root}/models/{version}")
     landing_records = landing.readable_records(_parsed_lines(spark, folder))
     scored = models.score_payments(model, models.labelled_payments(landing_records))
-    return spark.read.parquet(versioned.write_next(scored, work_folder(spark, "scored_payments")))
+    versioned.append_rows(scored.select(F.lit(version).alias("model_version"), "*"), f"{root}/scores", version)
+    return spark.read.parquet(f"{root}/scores").drop("run_id", "written_at")
+
+
+def payment_failure_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure probabilities of the recent landing payments, by a model trained on archived ones."""
+    return scored_payments_table(spark, folder).drop("model_version")
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,6 +41,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
+def kept_folder(spark: SparkSession, name: str) -> str:
+    """The folder below the shared checkpoint root of a table that every run adds to."""
+    return f"{checkpoint_root(spark).rstrip('/')}/orderlake/{name}"
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared checkpoint root for one run's outputs."""
     root = checkpoint_root(spark)

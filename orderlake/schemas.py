@@ -35,11 +35,6 @@ FEED_FIELDS: list[tuple[str, T.DataType]] = [
 
 FEED_COLUMNS: list[str] = [name for name, _ in FEED_FIELDS]
 
-FEED_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in FEED_FIELDS])
-
-# Every feed field as text: how a JSON Lines batch is read before conversion.
-FEED_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in FEED_COLUMNS])
-
 # Fields each record type fills besides record_type and ingest_ts.
 CUSTOMER_FIELDS = ["customer_id", "name", "email", "country", "city", "created_at"]
 ORDER_FIELDS = [
