@@ -6,12 +6,11 @@ Sources are folders that producers keep adding files to:
 * raw JSON Lines batch files of the landing prefix,
 * staged CSV batch files.
 
-Arrival order is the file listing's modification time. Stateful results do not
-depend on the order in which Spark happens to process files: the first or last
-arrival of a key is chosen with ``min``/``max_by`` over an explicit arrival key
-(file modification time, path or file id, line number), so a restart or a
-different micro-batch split gives the same table. Watermarks bound the state;
-their delays exceed how late a file may land after its records were ingested.
+Arrival order is the file listing's modification time. No job uses a watermark, so a
+record counts however late its file lands. What a job has to remember it keeps as tables
+beside its output: partial figures that readers add up, or earlier arrivals, of which a
+batch reads only the range of times that it can match. Handlers rewrite the output of
+their own batch, so a restart neither loses nor repeats anything.
 """
 
 from __future__ import annotations
@@ -27,13 +26,9 @@ from orderlake.functions.columns import parse_utc_ts, trim_key
 from orderlake.operators import cleaning, warehouse
 from orderlake.operators.customers import ATTRIBUTES, CUSTOMER
 from orderlake.schemas import FEED_COLUMNS, FEED_FIELDS
-from orderlake.sources import landing, sinks as file_sinks
+from orderlake.sources import landing, sinks as file_sinks, versioned
 from orderlake.streaming import sinks
 
-# How far behind the newest ingest time a file may land and still count.
-INGEST_LATENESS = "14 days"
-# Order times may trail their own ingest time by 32 days plus the landing delay.
-ORDER_LATENESS = "50 days"
 MATCH_SECONDS = 3 * 24 * 3600
 LATE_ORDER_SECONDS = 32 * 24 * 3600
 
@@ -65,32 +60,29 @@ def read_text_stream(spark: SparkSession, folder: str, whole_files: bool = False
     return reader.load(folder).select(F.col("_metadata.file_path").alias("file_path"), "value")
 
 
-# ---- monitors and aggregations -------------------------------------------------------
+# ---- monitors ------------------------------------------------------------------------
 
-def record_counts_per_minute(records: DataFrame, lateness: str = INGEST_LATENESS) -> DataFrame:
-    """Records per one-minute window of ingest time and exact record type."""
-    t = parse_utc_ts("ingest_ts")
+def record_counts_per_minute(records: DataFrame) -> DataFrame:
+    """Records per one-minute window of ingest time and exact record type. Counts of separate
+    micro-batches add up (:func:`orderlake.streaming.sinks.read_sums`)."""
     return (
-        records.select(t.alias("ingest_time"), "record_type")
+        records.select(parse_utc_ts("ingest_ts").alias("ingest_time"), "record_type")
         .filter(F.col("ingest_time").isNotNull())
-        .withWatermark("ingest_time", lateness)
         .groupBy(F.window("ingest_time", "1 minute"), "record_type")
         .agg(F.count(F.lit(1)).alias("records"))
         .select(F.col("window.start").alias("window_start"), "record_type", "records")
     )
 
 
-def hourly_revenue(records: DataFrame, lateness: str = ORDER_LATENESS,
-                   late_after_seconds: int = LATE_ORDER_SECONDS) -> DataFrame:
+def hourly_revenue(records: DataFrame, late_after_seconds: int = LATE_ORDER_SECONDS) -> DataFrame:
     """Valid orders and revenue per UTC hour of order time. An order whose time is more
-    than ``late_after_seconds`` before its record's ingest time is late and left out."""
+    than ``late_after_seconds`` before its record's ingest time is late and left out. Figures of
+    separate micro-batches add up (:func:`orderlake.streaming.sinks.read_sums`)."""
     orders = cleaning.valid_orders(records, keep=["ingest_ts"])
     lag = F.unix_seconds(parse_utc_ts("ingest_ts")) - F.unix_seconds("order_time")
     return (
         orders.filter(F.col("order_time").isNotNull())
         .filter(~F.coalesce(lag > late_after_seconds, F.lit(False)))
-        .select("order_time", "amount")
-        .withWatermark("order_time", lateness)
         .groupBy(F.window("order_time", "1 hour"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
@@ -100,60 +92,90 @@ def hourly_revenue(records: DataFrame, lateness: str = ORDER_LATENESS,
     )
 
 
-def first_arrivals(records: DataFrame, listing: DataFrame, lateness: str = INGEST_LATENESS) -> DataFrame:
-    """For every distinct record (25 fields; nulls and NaN equal), its first arrival:
-    earliest file modification time, then smallest file id, then line number.
+# ---- jobs that compare arrivals with earlier ones ----------------------------------------
 
-    A streaming aggregation keyed by the record; the parsed ingest time is part of the
-    key (identical records share it), so the watermark retires old keys from state.
+def keep_first_arrivals(listing: DataFrame, sink: str):
+    """A foreachBatch handler that writes every distinct record (25 fields; nulls and NaN equal)
+    once to ``sink``, with the place where it arrived first: earliest file modification time, then
+    smallest file id, then line number. Files have to arrive in that order.
+
+    What is written is also the state: a batch is compared with the records kept before. Equal
+    records share their ingest time, so only the batch's own range of it is read.
     """
-    mods = listing.select("file_id", "modified_at")
-    keyed = records.join(mods, "file_id", "left").withColumn("_ingest", parse_utc_ts("ingest_ts"))
-    first = F.min(F.struct("modified_at", "file_id", "line_no"))
-    return (
-        keyed.filter(F.col("_ingest").isNotNull())
-        .withWatermark("_ingest", lateness)
-        .groupBy("_ingest", *FEED_COLUMNS)
-        .agg(first.alias("_first"))
-        .select(F.xxhash64("_ingest", *FEED_COLUMNS).alias("record_key"), "_ingest", *FEED_COLUMNS,
-                F.col("_first.file_id").alias("file_id"), F.col("_first.line_no").alias("line_no"))
-    )
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        placed = batch.join(listing.select("file_id", "modified_at"), "file_id", "left")
+        firsts = placed.groupBy(*FEED_COLUMNS).agg(F.min(F.struct("modified_at", "file_id", "line_no")).alias("_first")).select(
+            "_first.file_id", "_first.line_no", *FEED_COLUMNS)
+        low, high = batch.agg(F.min("ingest_ts"), F.max("ingest_ts")).first()
+        near = F.col("ingest_ts").isNull() if low is None else F.col("ingest_ts").isNull() | F.col("ingest_ts").between(low, high)
+        kept = sinks.read_earlier(batch.sparkSession, sink, batch_id, firsts.schema).filter(near).alias("kept")
+        equal = [F.col(f"new.{c}").eqNullSafe(F.col(f"kept.{c}")) for c in FEED_COLUMNS]
+        sinks.write_batch(firsts.alias("new").join(kept, equal, "left_anti"), batch_id, sink)
+
+    return each
 
 
-def latest_customers(records: DataFrame, listing: DataFrame) -> DataFrame:
-    """The customer dimension as streaming state: per exact customer id, the attributes of
-    the last-arriving record (file modification time, then path, then line number)."""
+def upsert_arriving_customers(listing: DataFrame, dimension_root: str):
+    """A foreachBatch handler that merges each batch into the stored customer dimension: per exact
+    customer id the attributes of the last-arriving record (file modification time, then path,
+    then line number). Merging a batch again changes nothing, so a restart is safe."""
+    arrival = ["modified_at", "path", "line_no"]
     files = listing.select("file_id", "modified_at", "path")
-    cust = records.filter(F.col("record_type") == CUSTOMER).join(files, "file_id", "left")
-    newest = F.max_by(F.struct(*ATTRIBUTES, "file_id"), F.struct("modified_at", "path", "line_no"))
-    return cust.groupBy("customer_id").agg(newest.alias("_v")).select(
-        "customer_id", *[F.col(f"_v.{c}").alias(c) for c in ATTRIBUTES], F.col("_v.file_id").alias("file_id")
-    )
 
+    def each(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(F.col("record_type") == CUSTOMER).join(files, "file_id", "left").select(
+            "customer_id", *ATTRIBUTES, "file_id", *arrival)
+        stored = versioned.read_latest(batch.sparkSession, dimension_root)
+        rows = rows if stored is None else stored.unionByName(rows)
+        newest = F.max_by(F.struct(*ATTRIBUTES, "file_id", *arrival), F.struct(*arrival))
+        versioned.write_next(rows.groupBy("customer_id").agg(newest.alias("_v")).select("customer_id", "_v.*"), dimension_root)
 
-def match_payments(records: DataFrame, window_seconds: int = MATCH_SECONDS,
-                   lateness: str = INGEST_LATENESS) -> DataFrame:
-    """Stream-stream join of order and payment records on the edge-trimmed order id,
-    where the payment's ingest time lies from the order's to ``window_seconds`` after it.
-    The time bound plus watermarks on both sides let Spark drop old join state."""
-    t = parse_utc_ts("ingest_ts")
-    orders = records.filter((F.col("record_type") == cleaning.ORDER) & F.col("order_id").isNotNull()).select(
-        F.col("file_id").alias("order_file_id"), F.col("line_no").alias("order_line_no"),
-        trim_key("order_id").alias("o_id"), t.alias("o_time"),
-    ).filter(F.col("o_time").isNotNull()).withWatermark("o_time", lateness)
-    pays = records.filter((F.col("record_type") == cleaning.PAYMENT) & F.col("order_id").isNotNull()).select(
-        F.col("file_id").alias("payment_file_id"), F.col("line_no").alias("payment_line_no"),
-        trim_key("order_id").alias("p_id"), t.alias("p_time"),
-    ).filter(F.col("p_time").isNotNull()).withWatermark("p_time", lateness)
-    cond = (
-        (F.col("o_id") == F.col("p_id"))
-        & (F.col("p_time") >= F.col("o_time"))
-        & (F.col("p_time") <= F.col("o_time") + F.expr(f"INTERVAL {window_seconds} SECONDS"))
-    )
-    return orders.join(pays, cond, "inner").select(
-        "order_file_id", "order_line_no", "payment_file_id", "payment_line_no", F.col("o_id").alias("order_id"),
-        (F.unix_seconds("p_time") - F.unix_seconds("o_time")).cast("bigint").alias("lag_seconds"),
-    )
+    return each
+
+
+def _keyed_arrivals(records: DataFrame, record_type: str, side: str) -> DataFrame:
+    return records.filter((F.col("record_type") == record_type) & F.col("order_id").isNotNull()).select(
+        F.col("file_id").alias(f"{side}_file_id"), F.col("line_no").alias(f"{side}_line_no"),
+        trim_key("order_id").alias("order_id"), F.unix_seconds(parse_utc_ts("ingest_ts")).alias(f"{side}_time"),
+    ).filter(F.col(f"{side}_time").isNotNull())
+
+
+def match_arriving_payments(sink: str, arrivals: str, window_seconds: int = MATCH_SECONDS):
+    """A foreachBatch handler that pairs orders and payments with the same edge-trimmed order id,
+    where the payment's ingest time lies from the order's to ``window_seconds`` after it, whichever
+    file or batch either is in.
+
+    Both sides are kept below ``arrivals``. A batch's payments meet all orders so far and its
+    orders meet the earlier payments; of those, only the times that can match are read.
+    """
+
+    def pairs(orders: DataFrame, payments: DataFrame) -> DataFrame:
+        lag = F.col("payment_time") - F.col("order_time")
+        return orders.join(payments, "order_id").filter(lag.between(0, window_seconds)).select(
+            "order_file_id", "order_line_no", "payment_file_id", "payment_line_no", "order_id",
+            lag.cast("bigint").alias("lag_seconds"))
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        spark, new, old = batch.sparkSession, {}, {}
+        for side, record_type in (("order", cleaning.ORDER), ("payment", cleaning.PAYMENT)):
+            folder = f"{arrivals.rstrip('/')}/{side}"
+            rows = _keyed_arrivals(batch, record_type, side)
+            sinks.write_batch(rows, batch_id, folder)
+            new[side] = spark.read.schema(rows.schema).parquet(f"{folder}/batch_id={batch_id}")
+            old[side] = sinks.read_earlier(spark, folder, batch_id, rows.schema)
+        first_pay, last_pay = new["payment"].agg(F.min("payment_time"), F.max("payment_time")).first()
+        first_order, last_order = new["order"].agg(F.min("order_time"), F.max("order_time")).first()
+        found = pairs(new["order"], new["payment"])
+        if first_pay is not None:
+            near = old["order"].filter(F.col("order_time").between(first_pay - window_seconds, last_pay))
+            found = found.unionByName(pairs(near, new["payment"]))
+        if first_order is not None:
+            near = old["payment"].filter(F.col("payment_time").between(first_order, last_order + window_seconds))
+            found = found.unionByName(pairs(new["order"], near))
+        sinks.write_batch(found, batch_id, sink)
+
+    return each
 
 
 # ---- file-at-a-time jobs -----------------------------------------------------------

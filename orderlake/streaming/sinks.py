@@ -3,17 +3,17 @@
 Every micro-batch is written to its own folder ``<sink>/batch_id=<n>`` with
 overwrite semantics. Spark's checkpoint decides which batch ids are committed;
 a batch replayed after a failure rewrites exactly its own folder, so output is
-neither lost nor doubled. Stateful queries that run in update mode append one
-row per changed key and batch; :func:`read_latest` folds that changelog into
-the current table (the newest row of each key).
+neither lost nor doubled. Jobs that aggregate write the partial figures of each
+micro-batch; :func:`read_sums` adds them up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -66,8 +66,15 @@ def read_batches(spark: SparkSession, sink: str, schema: str | None = None) -> D
     return reader.parquet(sink)
 
 
-def read_latest(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    """The newest row per key of an update-mode changelog (greatest batch id)."""
-    log = read_batches(spark, sink)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
+def read_earlier(spark: SparkSession, sink: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """What the batches before ``batch_id`` wrote to a batch-folder sink; empty before the first."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(sink)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
+    stored = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(stored).parquet(sink).filter(F.col("batch_id") < batch_id).drop("batch_id")
+
+
+def read_sums(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
+    """One row for each key, with all other columns of the micro-batches' rows added up."""
+    rows = read_batches(spark, sink).drop("batch_id")
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
