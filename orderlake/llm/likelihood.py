@@ -5,6 +5,12 @@ document is the sum of the log-probabilities of all its words, each given its su
 
 The most frequent words of the whole corpus have a number of their own, and all others share a few
 numbers. A number is predicted as two digits, so each prediction compares 2 * 64 outputs and not 4096.
+Words that share a number are told apart by how often each occurs in the corpus: a word's probability is that
+of its number, times its part in all occurrences of that number. So every word is predicted, however rare.
+
+The counts of all words are a table that grows with the corpus. Tasks know the counts of the more frequent
+words, and those of all others are joined to the documents that have them.
+
 The network is trained in numpy on all documents: every task trains a copy on its own texts, and the copies
 are averaged by their number of words.
 """
@@ -18,12 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.texts import CHUNK_BYTES, map_rows, mix, word_hashes
+from orderlake.llm.texts import CHUNK_BYTES, map_rows, word_hashes
 from orderlake.plans.tables import checkpoint_root
 
 DIGIT = 64
 #: Words with a number of their own; the last ``DIGIT`` numbers are shared by the rest.
 FREQUENT = DIGIT * DIGIT - DIGIT
+#: Words whose counts every task knows, at most. The counts of all others are joined.
+KNOWN = 1 << 17
 AROUND = (-2, -1, 1, 2)
 CODE, HIDDEN, BATCH, RATE = 12, 24, 1024, 0.5
 
@@ -46,14 +54,49 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def remainder(words: np.ndarray) -> np.ndarray:
+    """Which of the shared numbers a word has, unless it has its own."""
+    return (words % np.uint64(DIGIT)).astype(np.int64)
+
+
+def find(words: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of words in a sorted array, and whether they are there."""
+    if not len(among):
+        return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+    at = np.minimum(np.searchsorted(among, words), len(among) - 1)
+    return at, among[at] == words
+
+
+def known_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and counts of the most frequent words, at most ``KNOWN``, most frequent first."""
+    size = F.floor(4 * F.log2("n"))
+    least = None
+    total = 0
+    for row in sorted(counts.groupBy(size.alias("size")).agg(F.count("*").alias("words")).collect(), reverse=True):
+        total += row.words
+        if total > KNOWN:
+            break
+        least = row["size"]
+    top = counts.where(size >= least if least is not None else F.lit(False)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    return top["word"].to_numpy().astype(np.int64).view(np.uint64), top["n"].to_numpy().astype(np.int64)
+
+
 class WindowNetwork:
     """Predicts a word's number from the words around it."""
 
-    def __init__(self, frequent: np.ndarray, seed: int = 11):
-        """``frequent``: hashes of the frequent words, most frequent first."""
+    def __init__(self, known: np.ndarray, n: np.ndarray, totals: np.ndarray, seed: int = 11):
+        """``known`` and ``n``: hashes and counts of the more frequent words, most frequent first.
+
+        ``totals``: occurrences of all words of the corpus, by the remainder of their hash.
+        """
         rng = np.random.default_rng(seed)
-        order = np.argsort(frequent)
-        self.words, self.numbers = frequent[order], order
+        shared = totals - np.bincount(remainder(known[:FREQUENT]), n[:FREQUENT], DIGIT)
+        self.log_totals = np.log(np.maximum(shared, 1))
+        self.numbers = np.argsort(known[:FREQUENT])
+        self.words = known[self.numbers]
+        order = FREQUENT + np.argsort(known[FREQUENT:])
+        self.rarer = known[order]
+        self.log_parts = np.log(n[order]) - self.log_totals[remainder(self.rarer)]
         # One more code stands for the places before the first and after the last word.
         self.codes = rng.standard_normal((DIGIT * DIGIT + 1, CODE)).astype("f4")
         self.codes[-1] = 0
@@ -65,11 +108,24 @@ class WindowNetwork:
 
     def number(self, words: np.ndarray) -> np.ndarray:
         """Numbers of words given by their hashes."""
-        rest = (FREQUENT + mix(words) % np.uint64(DIGIT)).astype(np.int64)
-        if not len(self.words):
-            return rest
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.numbers[at], rest)
+        at, frequent = find(words, self.words)
+        numbers = FREQUENT + remainder(words)
+        numbers[frequent] = self.numbers[at[frequent]]
+        return numbers
+
+    def parts(self, words: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Logarithm of each word's part in its number, and whether the word's count is known.
+
+        For the others, the logarithm of their count is still to be added.
+        """
+        parts, known = np.zeros(len(words)), np.ones(len(words), bool)
+        shared = np.flatnonzero(numbers >= FREQUENT)
+        rest = words[shared]
+        at, known[shared] = find(rest, self.rarer)
+        parts[shared] = -self.log_totals[remainder(rest)]
+        inside = known[shared]
+        parts[shared[inside]] = self.log_parts[at[inside]]
+        return parts, known
 
     def examples(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each word's number, and the numbers around it; windows end at the text's ends."""
@@ -110,10 +166,12 @@ class WindowNetwork:
         return out
 
 
-def train(docs: DataFrame) -> WindowNetwork:
-    """Train on every text of ``docs``. The driver gets the frequent words and the averaged weights, both of fixed size."""
-    top = count_words(docs).orderBy(F.desc("n"), "word").limit(FREQUENT).select("word").toArrow()["word"].to_numpy()
-    network = WindowNetwork(top.astype(np.int64).view(np.uint64))
+def train(docs: DataFrame, counts: DataFrame) -> WindowNetwork:
+    """Train on every text of ``docs``. The driver gets the known words and the averaged weights, both of bounded size."""
+    totals = np.zeros(DIGIT)
+    for row in counts.groupBy(F.col("word").bitwiseAND(F.lit(DIGIT - 1)).alias("rest")).agg(F.sum("n").alias("n")).collect():
+        totals[row.rest] = row.n
+    network = WindowNetwork(*known_words(counts), totals)
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,12 +203,22 @@ def score_documents(docs: DataFrame) -> DataFrame:
     mean_log_likelihood. Null and empty texts have no words, a sum of 0 and a null mean.
     """
     checkpoint_root(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(train(docs))
+    counts = count_words(docs).checkpoint()
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, counts))
 
     def work(batch):
         words, bounds = hashed_words(batch["text"].to_pylist())
-        sums = np.concatenate(([0.0], np.cumsum(shared.value.log_probabilities(*shared.value.examples(words, bounds)))))[bounds]
-        n, total = np.diff(bounds), np.diff(sums)
-        return {"doc_id": batch["doc_id"], "n_words": n, "log_likelihood": total, "mean_log_likelihood": [t / k if k else None for t, k in zip(total, n, strict=True)]}
-
-    return map_rows(docs.select("doc_id", "text"), work, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double")
+        numbers, around = shared.value.examples(words, bounds)
+        parts, known = shared.value.parts(words, numbers)
+        sums = np.concatenate(([0.0], np.cumsum(parts + shared.value.log_probabilities(numbers, around))))[bounds]
+        rare = np.split(words[~known].view(np.int64), np.concatenate(([0], np.cumsum(~known)))[bounds[1:-1]])
+        return {"doc_id": batch["doc_id"], "n_words": np.diff(bounds), "log_likelihood": np.diff(sums), "rare": rare}
+
+    scored = map_rows(docs.select("doc_id", "text"), work, "doc_id long, n_words long, log_likelihood double, rare array<long>")
+    scored = scored.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    # A word that occurs once adds a logarithm of 0.
+    rare = scored.select("row", F.explode("rare").alias("word")).join(counts.where("n > 1"), "word")
+    rare = rare.select("row", F.lit(None).alias("doc_id"), F.lit(None).alias("n_words"), F.log("n").alias("log_likelihood"))
+    both = scored.select("row", "doc_id", "n_words", "log_likelihood").union(rare)
+    sums = both.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sum("log_likelihood").alias("log_likelihood"))
+    return sums.select("doc_id", "n_words", "log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")).alias("mean_log_likelihood"))

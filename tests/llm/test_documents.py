@@ -183,6 +183,28 @@ def test_likelihood_prefers_usual_order(spark, no_docs):
     assert likelihood.score_documents(no_docs).collect() == []
 
 
+def test_likelihood_of_unknown_words_is_below_prose(spark):
+    rng = random.Random(6)
+    usual = ["".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(6000)]
+    often = [1 / (k + 10) for k in range(len(usual))]
+    rows = [(i, " ".join(rng.choices(usual, often, k=200))) for i in range(400)]
+    rows += [(900 + i, " ".join("".join(rng.choice("qrstuvwxyz") for _ in range(12)) for _ in range(200))) for i in range(5)]
+    docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string")
+    found = {r.doc_id: r.mean_log_likelihood for r in likelihood.score_documents(docs).collect()}
+    assert min(found[i] for i in range(400)) > max(found[900 + i] for i in range(5)) + 1
+
+
+def test_likelihood_is_the_same_with_joined_counts(spark, monkeypatch):
+    words = [f"w{i}" for i in range(4500)] * 8 + [f"rare{i}" for i in range(1000)] * 2
+    random.Random(7).shuffle(words)
+    docs = spark.createDataFrame([(i, " ".join(words[i * 200 : i * 200 + 200])) for i in range(190)], "doc_id long, text string")
+    known = {r.doc_id: r.log_likelihood for r in likelihood.score_documents(docs).collect()}
+    monkeypatch.setattr(likelihood, "KNOWN", 5000)
+    joined = {r.doc_id: r.log_likelihood for r in likelihood.score_documents(docs).collect()}
+    assert len(likelihood.known_words(likelihood.count_words(docs))[0]) == 4500
+    assert joined == pytest.approx(known, rel=1e-4)
+
+
 def test_toxicity_on_held_out_texts(spark, no_docs):
     rng = random.Random(4)
     texts = [(i, sentence(rng, 30) + (" grumbus" + rng.choice(["", "ly", "ness"]) if i % 4 == 0 else "") + " " + sentence(rng, 30), int(i % 4 == 0)) for i in range(600)]
