@@ -172,6 +172,18 @@ def test_fertility_rejects_encoded_text(spark, no_docs):
     assert fertility.judge_texts(no_docs, model).collect() == []
 
 
+def test_fertility_rejects_a_large_source_of_encoded_text(spark):
+    rng = random.Random(8)
+    usual = ["the", "house", "river", "green", "walks", "under", "seven", "trees", "often", "quietly", "stone", "bread", "yellow", "winter", "before", "sings", "table", "road", "small", "wind"]
+    prose = [(i, " ".join(rng.choice(usual) for _ in range(200)), "en", f"site{i % 4}") for i in range(200)]
+    # Random characters made up for the test, a third of all rows.
+    encoded = [(1000 + i, " ".join("".join(rng.choice("0123456789ABCDEFx") for _ in range(12)) for _ in range(200)), "en", "dump") for i in range(100)]
+    docs = spark.createDataFrame(prose + encoded, "doc_id long, text string, lang string, source string")
+    found = {r.doc_id: r.kept for r in fertility.judge_texts(docs, vocabulary("piece_bpe_32k.model").read_bytes()).collect()}
+    assert sum(found[i] for i in range(200)) >= 190
+    assert not any(found[1000 + i] for i in range(100))
+
+
 def test_likelihood_prefers_usual_order(spark, no_docs):
     usual = " ".join(["north wind blows over cold hills tonight"] * 40)
     words = usual.split()
