@@ -19,10 +19,11 @@ from orderlake.llm.texts import constants, free_name
 from orderlake.plans.tables import checkpoint_root
 
 #: Characters in a run.
-RUN = 12
+RUN = 5
 #: Two lines are linked if 100 * shared runs >= LIMIT * runs of both.
 LIMIT = 80
-BANDS, ROWS = 7, 3
+#: Unrelated lines share some short runs, so a band needs several values to tell them apart.
+BANDS, ROWS = 12, 5
 
 
 def run_at(units: Column, place: Column) -> Column:

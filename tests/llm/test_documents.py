@@ -98,6 +98,25 @@ def test_repeated_lines(docs, no_docs):
     assert lines.without_repeated_lines(no_docs).collect() == []
 
 
+def test_lines_that_differ_in_one_word_are_repeated(spark):
+    rng = random.Random(9)
+    word = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    pairs = []
+    for k in range(60):
+        words = [word(rng.randint(3, 7)) for _ in range(30)]
+        # A changed word of 2 letters leaves 0.8 of the runs in 60 characters, one of 5 letters in 90.
+        shortest, changed = [(62, 2), (90, 5)][k % 2]
+        words[5] = word(changed)
+        while len(" ".join(words[:-1])) >= shortest:
+            words.pop()
+        pairs.append((" ".join(words), " ".join([*words[:5], word(changed), *words[6:]])))
+    assert all(60 <= len(a) <= 120 for a, _ in pairs)
+    rows = [(i, a) for i, (a, _) in enumerate(pairs)] + [(100 + i, b) for i, (_, b) in enumerate(pairs)]
+    found = {r.doc_id: r.n_removed_lines for r in lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(found[i] for i in range(60)), "different lines stay"
+    assert sum(found[100 + i] for i in range(60)) >= 57
+
+
 def test_codec_equals_library(docs, no_docs, rows):
     from tokenizers import Tokenizer
 
