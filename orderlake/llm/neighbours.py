@@ -134,7 +134,7 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, search: Search = Sea
         for batch in batches:
             v, out = matrix(batch["v"]) if batch.num_rows else np.zeros((0, length.n)), []
             for row, (a, b) in enumerate(zip(v[:, :half] @ halves[0].T, v[:, half:] @ halves[1].T, strict=True)):
-                cells = np.array(visited_cells(a, b, sizes, search.visited * total))
+                cells = np.array(visited_cells(a, b, sizes, max(search.visited * total, search.nearest + 1)))
                 for block in np.unique(np.concatenate([np.arange(first_block[c], last_block[c] + 1) for c in cells])):
                     out.append((block, row, cells[(first_block[cells] <= block) & (block <= last_block[cells])].tolist()))
             take = pa.array([r for _, r, _ in out], pa.int64())

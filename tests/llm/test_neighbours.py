@@ -26,3 +26,10 @@ def test_recall_order_and_odd_rows(spark):
         hits += len({i for _, i in exact} & {i for _, i, _ in own})
     assert hits >= 0.9 * 20 * len(queries)
     assert nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<double>")).collect() == []
+
+
+def test_small_tables_give_all_other_vectors(spark):
+    vectors = np.random.default_rng(4).standard_normal((10, 16))
+    rows = [(20 * i, v.tolist()) for i, v in enumerate(vectors)]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(a, b) for a, _ in rows for b, _ in rows if a != b}
