@@ -2,8 +2,9 @@
 
 Every run of three words in a document is hashed and joined to the places where licence templates have
 it. A match of document word i with template word j lies on the diagonal i - j. Many matches on one
-diagonal mean that the template stands in the document; a word left out or put in shifts the rest to a
-neighbouring diagonal, so neighbours are merged. A span counts if enough of the template was found on it.
+diagonal mean that the template stands in the document. Words left out or put in shift the rest of a passage
+to another diagonal, so matches on all diagonals are merged into one span as long as the gaps between them are
+small. A span counts if enough different places of the template follow each other in it in their order.
 
 Only DataFrame functions are used. Templates are a parameter of bounded size and are broadcast.
 """
@@ -36,8 +37,8 @@ PASSAGES = {
 }
 #: Share of a passage's word runs that must be found.
 FOUND_SHARE = 0.6
-#: Diagonals at most this far apart belong to one occurrence.
-DRIFT = 3
+#: Words that may stand between two matches of one occurrence, besides as many as the passage has runs.
+GAP = 10
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -61,6 +62,25 @@ def template_table(spark: SparkSession, phrases: dict[str, str], passages: dict[
     return words.select("label", "template", "exact", runs.alias("runs"), needed.alias("needed"), F.posexplode(gram_hashes(F.col("words"))).alias("template_at", "gram"))
 
 
+def places_in_order(matches: Column, gap: Column) -> Column:
+    """The most template places that follow each other in order within one span.
+
+    ``matches``: structs of at (place in the document) and back (negative place in the template). A span ends
+    where the next match is more than ``gap`` words away. Of several places that match one word run, one counts.
+    """
+    none = F.array().cast("array<int>")
+
+    def add(state: Column, match: Column) -> Column:
+        # The k-th entry is the smallest place at which k places in order can end.
+        ends = F.when(match["at"] - state["at"] <= gap, state["ends"]).otherwise(none)
+        lower = F.filter(ends, lambda end: end < -match["back"])
+        ends = F.concat(lower, F.array(-match["back"]), F.slice(ends, F.size(lower) + 2, F.size(ends)))
+        return F.struct(match["at"].alias("at"), ends.alias("ends"), F.greatest(state["most"], F.size(ends)).alias("most"))
+
+    start = F.struct(F.lit(0).alias("at"), none.alias("ends"), F.lit(0).alias("most"))
+    return F.aggregate(F.array_sort(matches), start, add, lambda state: state["most"])
+
+
 def scan_documents(docs: DataFrame, phrases: dict[str, str] = PHRASES, passages: dict[str, str] = PASSAGES) -> DataFrame:
     """Find licence phrases and passages in every whole text.
 
@@ -76,14 +96,13 @@ def scan_documents(docs: DataFrame, phrases: dict[str, str] = PHRASES, passages:
     grams = words.select("doc_id", "row", F.size("words").alias("n_words"), F.posexplode(F.concat(gram_hashes(F.col("words")), F.array(F.lit(None).cast("long")))).alias("at", "hash"))
     templates = F.broadcast(template_table(docs.sparkSession, phrases, passages))
     hits = grams.join(templates, F.col("hash") == F.col("gram"), "left").where("hash is null or label is not null")
-    diagonal = F.col("at") - F.col("template_at")
-    # Passages may drift, so their diagonals count in two series of bands that overlap by half.
-    width = 2 * DRIFT
-    bands = F.array(F.floor(diagonal / width) * width, F.floor((diagonal + DRIFT) / width) * width - DRIFT)
-    starts = F.when(F.col("exact") | F.col("label").isNull(), F.array(diagonal.cast("long"))).otherwise(bands)
-    by_start = hits.select("*", F.explode(starts).alias("start")).groupBy("row", "label", "template", "exact", "runs", "needed", "start").agg(
-        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.count("hash").alias("votes")
+    # Phrases stand word by word, so each has a diagonal of its own; the matches of a passage are merged over all diagonals.
+    start = F.when(F.col("exact"), F.col("at") - F.col("template_at")).cast("long")
+    match = F.when(~F.col("exact"), F.struct("at", (-F.col("template_at")).alias("back")))
+    by_start = hits.withColumn("start", start).groupBy("row", "label", "template", "exact", "runs", "needed", "start").agg(
+        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.count("hash").alias("matches"), F.collect_list(match).alias("passage")
     )
+    by_start = by_start.withColumn("votes", F.when(F.col("exact"), F.col("matches")).otherwise(places_in_order(F.col("passage"), F.col("runs") + GAP)))
     spans = by_start.select("*", (F.col("votes") >= F.col("needed")).alias("found")).withColumn("named", F.col("found") & F.col("exact"))
     found = spans.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),
@@ -93,6 +112,6 @@ def scan_documents(docs: DataFrame, phrases: dict[str, str] = PHRASES, passages:
         F.max(F.when(F.col("named"), F.col("start"))).alias("last_word"),
         F.array_join(F.array_sort(F.collect_set(F.when(F.col("named"), F.col("label")))), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.collect_set(F.when(F.col("found"), F.col("label")))), ",").alias("labels"),
-        F.coalesce(F.max(F.when(F.col("found"), F.least(F.col("votes") / F.col("runs"), F.lit(1.0)))), F.lit(0.0)).alias("score"),
+        F.coalesce(F.max(F.when(F.col("found"), F.col("votes") / F.col("runs"))), F.lit(0.0)).alias("score"),
     )
     return found.drop("row")

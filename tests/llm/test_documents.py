@@ -180,6 +180,19 @@ def test_license_text_with_changed_words_is_found(spark):
     assert found.labels == "mit-text" and found.base_labels == "" and 0.6 <= found.score <= 1
 
 
+def test_license_text_with_words_put_in_is_found(spark):
+    words = licenses.PASSAGES["mit-text"].split()
+    text = " ".join([*words[:22], "one", "two", "three", "four", "five", "six", *words[22:]])
+    found = licenses.scan_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found.labels == "mit-text" and found.score > 0.9
+
+
+def test_repeated_part_of_a_license_text_counts_once(spark):
+    text = "this work is licensed under " * 4
+    found = licenses.scan_documents(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found.labels == "" and found.score == 0
+
+
 def test_fertility_rejects_encoded_text(spark, no_docs):
     rng = random.Random(1)
     prose = [(i, " ".join(rng.choice(["the", "house", "river", "green", "walks", "under", "seven", "trees", "often", "quietly", "stone", "bread", "yellow", "winter", "before", "sings", "table", "road", "small", "wind"]) for _ in range(200)), "en") for i in range(40)]
