@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import bpe, fertility, licenses, likelihood, lines, near_duplicates, neighbours, packing, passages, toxicity
+from orderlake.llm import bpe, copies, fertility, interactions, licenses, likelihood, lines, near_duplicates, neighbours, packing, passages, spelling, toxicity
 from orderlake.llm.texts import read_table
 
 
@@ -73,3 +73,18 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     network = toxicity.train(docs, read_table(spark, sf_dir, "labels").where(~toxicity.held_out()))
     return toxicity.score_documents(docs, network).select("doc_id", toxicity.held_out().alias("held_out"), F.col("score"), F.col("predicted"))
+
+
+def copies_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of equal texts of every document, and whether it is the one that stays."""
+    return copies.group_copies(read_table(spark, sf_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five document filters remove in every order, for each language."""
+    return interactions.audit_filters(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every frequent word of all documents with its usual form."""
+    return spelling.group_variants(read_table(spark, sf_dir, "documents"))
