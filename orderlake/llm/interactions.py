@@ -19,27 +19,29 @@ from math import factorial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.copies import with_copies
 from orderlake.plans.tables import checkpoint_root
 
-WORD = r"[^\x20\x09-\x0D]+"
+CAPITALS, SIGNS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 #: What is counted among the documents that a filter removes.
 WATCHED = ("good", "toxic")
 
 
-def text_rules() -> dict[str, Column]:
-    """Whether a row's text fails each rule that the text alone decides: few words, repeated words, capitals, signs."""
-    text = F.coalesce("text", F.lit(""))
-    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
-    return {
-        "A": F.size(words) < 200,
-        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
-        "C": 100 * F.length(F.regexp_replace(text, "[^A-Z]+", "")) > 3 * F.length(text),
-        "D": text.rlike(r"[#$%&*|]"),
-    }
+def text_rules(texts: list[str | None]) -> dict[str, list[bool]]:
+    """Whether each text fails the rules that it alone decides: few words (A), repeated words (B), capitals (C), signs (D)."""
+    fails: dict[str, list[bool]] = {rule: [] for rule in "ABCD"}
+    for text in texts:
+        text = text or ""
+        data = text.encode()
+        words = data.split()
+        fails["A"].append(len(words) < 200)
+        fails["B"].append(100 * len(set(words)) < 50 * len(words))
+        fails["C"].append(100 * (len(data) - len(data.translate(None, CAPITALS))) > 3 * len(text))
+        fails["D"].append(len(data.translate(None, SIGNS)) < len(data))
+    return fails
 
 
 def failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -48,7 +50,12 @@ def failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Filter E fails texts that a smaller doc_id has. Null texts count as empty, a null language is the part "". Of several labels of one
     document the highest counts; documents without labels are neither good nor toxic.
     """
-    rows = with_copies(docs, F.coalesce("text", F.lit("")), {"part": F.coalesce("lang", F.lit("")), **text_rules()})
+    rows = with_copies(
+        docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part")),
+        lambda batch: [(t or "").encode() for t in batch["text"].to_pylist()],
+        lambda batch: {"part": batch["part"]} | text_rules(batch["text"].to_pylist()),
+        "part string, A boolean, B boolean, C boolean, D boolean",
+    )
     rows = rows.withColumn("E", F.coalesce(F.col("doc_id") > F.col("keep_id"), F.col("doc_id").isNull() & F.col("keep_id").isNotNull()))
     known = labels.groupBy(F.col("doc_id").alias("of")).agg((F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic"))
     watched = [F.coalesce(name, F.lit(False)).alias(name) for name in WATCHED]

@@ -2,27 +2,32 @@
 
 A word is the set of its letters, each numbered by its occurrences: "letter" is l1 e1 t1 t2 e2 r1. One
 inserted, deleted or replaced letter changes at most two members of that set. So if all possible members
-are dealt into ``PARTS`` parts, two such words agree in all parts but two at most. A signature for each choice of
-``PARTS`` - 2 parts therefore finds every pair: words that agree in those parts meet in an equal join, and are
-then compared letter by letter.
+are dealt into ``PARTS`` = 3 parts, two such words agree in one part at least. They also agree in their first or their
+last half. A signature for each part with each half therefore finds every pair in an equal join. Pairs
+whose sets differ in more than two members are dropped, and the rest is compared letter by letter.
 
 A frequent word is the form of its rarer variants, and forms lead on to a root.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+import re
+from collections import Counter
+from functools import cache
+from zlib import crc32
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import roots
+from orderlake.llm.texts import map_rows
 from orderlake.plans.tables import checkpoint_root
 
-LETTERS = r"[A-Za-zÀ-ÿ]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Parts of the possible letters. More parts give more signatures that fewer different words share.
-PARTS = 7
+LETTERS = re.compile("[a-zÀ-ÿ]+")
+#: Lower case for A to Z alone.
+LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+PARTS = 3
 SHORTEST, RAREST = 5, 3
 #: A form occurs at least this many times as often as its variant.
 TIMES = 2
@@ -36,30 +41,59 @@ def count_words(docs: DataFrame) -> DataFrame:
     Words are runs of Latin letters, with A to Z in lower case. One in ``SLIP`` loses a letter, which a checksum
     of doc_id and word chooses.
     """
-    runs = docs.select("doc_id", F.explode(F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(LETTERS), F.lit(0))).alias("run"))
-    chosen = F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.col("run")).cast("binary"))
-    runs = runs.where(F.octet_length("run") >= SHORTEST).select("run", chosen.alias("h"))
-    gone = (F.col("h") % F.length("run")).cast("int")
-    short = F.concat(F.substring("run", F.lit(1), gone), F.substring("run", gone + 2, F.length("run")))
-    words = runs.select(F.when(F.col("h") % SLIP == 0, short).otherwise(F.col("run")).alias("word"))
-    return words.where(F.length("word") >= SHORTEST).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= RAREST)
 
+    def work(batch: pa.RecordBatch) -> dict:
+        total: Counter = Counter()
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            start = crc32(b"%d:" % doc_id if doc_id is not None else b":")
+            for run, n in Counter(LETTERS.findall((text or "").translate(LOWER))).items():
+                chosen = crc32(run.encode(), start)
+                if not chosen % SLIP:
+                    gone = chosen % len(run)
+                    run = run[:gone] + run[gone + 1 :]
+                total[run] += n
+        words = [w for w in total if len(w) >= SHORTEST]
+        return {"word": words, "n": [total[w] for w in words]}
 
-def signatures(word: str) -> Column:
-    """An array with one hash for each choice of all parts but two."""
-    letters = F.array_sort(F.split(word, ""))
-    # In sorted order, equal letters are neighbours; a letter's number is its distance to the first of its kind.
-    members = F.transform(letters, lambda x, i: F.xxhash64(x, i - F.array_position(letters, x)))
-    parts = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: F.aggregate(F.filter(members, lambda m: F.pmod(m, F.lit(PARTS)) == p), F.lit(0).cast("bigint"), lambda sum_, m: sum_.bitwiseXOR(m)))
-    left_out = F.array(*(F.array(F.lit(a), F.lit(b)) for a, b in combinations(range(PARTS), 2)))
-    return F.transform(left_out, lambda two: F.xxhash64(two, F.transform(parts, lambda x, p: F.when(~F.array_contains(two, p), x).otherwise(F.lit(0)))))
+    counted = map_rows(docs.select("doc_id", "text"), work, "word string, n long")
+    return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= RAREST)
+
+
+@cache
+def member(letter: str, occurrence: int) -> int:
+    """32 bits for a member of a letter set."""
+    return crc32(f"{letter}{occurrence}".encode())
+
+
+def letter_sets(words: DataFrame) -> DataFrame:
+    """``words`` with ``letters``, 64 bits of which a changed member turns one, and ``parts``, a hash for each part of the members."""
+
+    def work(batch: pa.RecordBatch) -> dict:
+        letters, parts = [], []
+        for word in batch["word"].to_pylist():
+            bits, hashes, seen = 0, [0] * PARTS, Counter()
+            for x in word:
+                seen[x] += 1
+                m = member(x, seen[x])
+                bits ^= 1 << (m >> 16) % 63
+                hashes[m % PARTS] ^= m
+            letters.append(bits)
+            parts.append(hashes)
+        return {"word": batch["word"], "n": batch["n"], "letters": letters, "parts": parts}
+
+    return map_rows(words, work, "word string, n long, letters long, parts array<long>")
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs (a, b), a < b, of words that differ by one inserted, deleted or replaced letter, with n_a and n_b."""
-    signed = words.select("word", "n", F.explode(signatures("word")).alias("signature"))
-    side = lambda name: signed.select("signature", F.col("word").alias(name), F.col("n").alias(f"n_{name}"))
-    met = side("a").join(side("b"), "signature").where("a < b")
+    size, keys = F.length("word"), []
+    for longer in (size, size + 1):
+        half = F.floor(longer / 2).cast("int")
+        ends = F.substring("word", F.lit(1), half), F.substring("word", size - (longer - half) + 1, longer - half)
+        keys += [F.xxhash64(F.lit(which), longer, end, F.lit(k), F.get("parts", F.lit(k))) for which, end in enumerate(ends) for k in range(PARTS)]
+    signed = letter_sets(words).select("word", "n", "letters", F.explode(F.array(*keys)).alias("signature"))
+    side = lambda name: signed.select("signature", F.col("word").alias(name), F.col("n").alias(f"n_{name}"), F.col("letters").alias(f"letters_{name}"))
+    met = side("a").join(side("b"), "signature").where("a < b").where(F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2)
     return met.where(F.levenshtein("a", "b", 1) == 1).select("a", "n_a", "b", "n_b").distinct()
 
 

@@ -10,7 +10,6 @@ from collections import Counter
 from itertools import permutations
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlake.llm import copies, interactions, spelling
 
@@ -48,7 +47,7 @@ def smallest_ids(rows: list[tuple], texts: list[str]) -> dict[str, int]:
     return first
 
 
-@pytest.mark.parametrize("hashed", [copies.content_hash, lambda c: F.substring(F.md5(c.cast("binary")), 1, 1)], ids=["whole hash", "hash with clashes"])
+@pytest.mark.parametrize("hashed", [copies.content_hash, lambda content, attempt: copies.content_hash(content, attempt)[: 1 + attempt * 15]], ids=["whole hash", "hash with clashes"])
 def test_copies(docs, no_docs, rows, hashed):
     texts = [re.sub(r"[\x20\x09-\x0D]+", " ", r[1] or "") for r in rows]
     first, size = smallest_ids(rows, texts), Counter(texts)
@@ -124,11 +123,10 @@ def test_spelling_variants(spark, no_docs):
         words += [stem, stem[:k] + stem[k + 1 :], stem[:k] + rng.choice("aeiost") + stem[k + 1 :], stem[:k] + rng.choice("aeioÉ") + stem[k:], stem.upper()]
     texts = [(rng.choice([None, *range(200)]), "; ".join(rng.choices(words, [1 / (k % 5 + 1) for k in range(len(words))], k=60))) for _ in range(150)]
     texts += [(1, None), (2, ""), (3, "aaaaaaa " * 500 + "aaaaaa " * 100 + "aaaaaaaa " * 100)]
-    lower = str.maketrans(spelling.UPPER, spelling.LOWER)
     n: Counter = Counter()
     for i, text in texts:
         for run in re.findall(r"[A-Za-zÀ-ÿ]+", text or ""):
-            run = run.translate(lower)
+            run = re.sub("[A-Z]", lambda m: m[0].lower(), run)
             h = zlib.crc32(f"{'' if i is None else i}:{run}".encode())
             if h % 97 == 0:
                 run = run[: h % len(run)] + run[h % len(run) + 1 :]
