@@ -26,55 +26,46 @@ def is_blank(line: Column) -> Column:
     return F.coalesce(line.rlike(r"^\s*$"), F.lit(True))
 
 
-_STRING = r'"(?:[^"\\]|\\.)*+"'
-_NESTED = r"[{\[](?:[^{}\[\]\"]|" + _STRING + r")*+[}\]]"
-#: Nesting deeper than this below the top level does not occur in feeds and is left as it is.
-_DEPTH = 6
+# The inside of a JSON string with its closing quote.
+_INSIDE = r'[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_SCALAR = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN|[+-]?Infinity|[+-]?INF|true|false"
+# A key with a bare scalar, or else any other string. So the text inside strings is never taken for a key.
+_KEY_WITH_SCALAR = '(")(' + _INSIDE + r"\s*+:\s*+)(" + _SCALAR + r')(?=\s*[,}])|("' + _INSIDE + ")"
 
 
-def top_level(text: Column) -> Column:
-    """The inside of a JSON object, with each nested object or array as an empty string, so
-    that only the object's own keys are left to match."""
-    inside = F.regexp_replace(text, r"^\s*\{|\}\s*$", "")
-    flat = inside
-    for _ in range(_DEPTH):
-        flat = F.regexp_replace(flat, _NESTED, '""')
-    return F.when(F.regexp_replace(inside, _STRING, "").rlike(r"[{\[]"), flat).otherwise(inside)
+def quote_scalars(text: Column) -> Column:
+    """JSON text in which every bare number, NaN, true and false that a key names is a string, as it was written.
 
+    Spark would read 1.50 as 1.5 otherwise. Nulls, nesting and invalid tokens stay.
+    """
+    # Groups 1 to 3 are empty for other strings, and so are the quotes around the scalar.
+    return F.regexp_replace(text, _KEY_WITH_SCALAR, "$1$2$1$3$1$4")
 
-def _literal_token(inside: Column, key: str) -> Column:
-    """Unquoted scalar token (number, NaN, true, false, null) written for ``key`` in the inside
-    of a flat JSON object; empty when the value is a string, an object, an array or absent."""
-    pattern = '"' + key + r'"\s*:\s*([^\s,}\]\[{"][^\s,}\]]*)'
-    return F.regexp_extract(inside, pattern, 1)
 
+def _only_object(text: Column, kind: T.DataType) -> Column:
+    """The one JSON object of a text, read as ``kind``; null if the text isn't one object."""
+    # Read as the only element of an array, so that anything beside one object is an error.
+    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), options)
+    return F.when(text.rlike(r"^\s*\{") & (F.size(items) == 1), F.get(items, F.lit(0)))
 
-def parse_json_fields(line: Column, fields: list[str]) -> tuple[Column, dict[str, Column]]:
-    """Parse one JSON object per line into text fields.
 
-    Returns ``(malformed, {field: column})``. ``malformed`` is true for a line that is not a
-    single JSON object (after dropping a leading byte-order mark); its fields are null.
-    Keys match exactly; keys not asked for are ignored.
+def json_entries(line: Column) -> Column:
+    """An array with key and value of every top-level entry of a JSON object; null for other lines.
+
+    Strings begin with ``s``, other values are as written, and nested ones are their JSON text.
     """
-    text = strip_bom(line)
-    schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
-    # Read as the only element of an array, so that anything beside one object is an error.
-    options = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), options)
-    parsed = F.get(items, F.lit(0))
-    malformed = F.coalesce(F.size(items) != 1, F.lit(True)) | parsed.isNull() | ~F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
-    inside = top_level(text)
-    out: dict[str, Column] = {}
-    for f in fields:
-        token = _literal_token(inside, f)
-        value = (
-            F.when(malformed, F.lit(None).cast("string"))
-            .when(parsed[f].isNull(), F.lit(None).cast("string"))
-            .when((token != "") & (token != "null"), token)
-            .otherwise(parsed[f])
-        )
-        out[f] = value
-    return malformed, out
+    marked = F.regexp_replace(strip_bom(line), '"(' + _INSIDE + ")", '"s$1')
+    entries = _only_object(quote_scalars(marked), T.MapType(T.StringType(), T.StringType()))
+    return F.transform(F.map_entries(entries), lambda x: F.struct(F.substring(x["key"], 2, 1 << 30).alias("key"), x["value"].alias("value")))
+
+
+def parse_json_fields(line: Column, fields: list[str]) -> Column:
+    """One JSON object per line as a struct of text fields; null for a line that isn't a single JSON object.
+
+    A leading byte-order mark is dropped. Keys match exactly and at the top level alone; keys not asked for are ignored.
+    """
+    return _only_object(quote_scalars(strip_bom(line)), T.StructType([T.StructField(f, T.StringType()) for f in fields]))
 
 
 # Double fields of the feed whose NaN or infinite values must stay bare JSON tokens.

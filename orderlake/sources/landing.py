@@ -97,10 +97,8 @@ def parse_lines(lines: DataFrame, line_col: str = "line", keep: list[str] | None
     null fields. Nothing is trimmed or case-folded.
     """
     keep = keep if keep is not None else [c for c in lines.columns if c != line_col]
-    malformed, fields = parse_json_fields(F.col(line_col), FEED_COLUMNS)
-    return lines.filter(~is_blank(F.col(line_col))).select(
-        *keep, malformed.alias("malformed"), *[fields[c].alias(c) for c in FEED_COLUMNS]
-    )
+    parsed = lines.filter(~is_blank(F.col(line_col))).select(*keep, parse_json_fields(F.col(line_col), FEED_COLUMNS).alias("_fields"))
+    return parsed.select(*keep, F.col("_fields").isNull().alias("malformed"), "_fields.*")
 
 
 def parse_feed_lines(feed_lines: DataFrame) -> DataFrame:
@@ -118,8 +116,8 @@ def line_verdicts(feed_lines: DataFrame) -> DataFrame:
     """Every non-blank line with ``reason``: ``malformed`` when it is not one JSON object,
     ``unknown_record_type`` when its record type is not exactly customer, order or payment
     (null or missing included), null when the line passes."""
-    malformed, fields = parse_json_fields(F.col("line"), ["record_type"])
-    reason = F.when(malformed, F.lit("malformed")).when(
+    fields = parse_json_fields(F.col("line"), ["record_type"])
+    reason = F.when(fields.isNull(), F.lit("malformed")).when(
         ~F.coalesce(fields["record_type"].isin(*RECORD_TYPES), F.lit(False)), F.lit("unknown_record_type")
     )
     keep = [c for c in feed_lines.columns if c != "line"]

@@ -26,16 +26,23 @@ def test_only_one_json_object_is_accepted(spark):
         '{"meta": [{"quantity": 3}], "quantity": 1.50}': (False, "1.50"),
         '{"note": "a { b", "quantity": 7}': (False, "7"),
         '{"meta": {"quantity": 3}}': (False, None),
+        '{"a":{"quantity":8,"b":[[[[[[[[1]]]]]]]]},"quantity":"6"}': (False, "6"),
+        '{"note": ": 5, x", "other": "\\": 7", "quantity": 1e5}': (False, "1e5"),
+        '{"quantity": tRue}': (True, None),
+        '{"quantity": 007}': (True, None),
+        '{"quantity": true, "x": "' + "long \\u00e9 value " * 20000 + '"}': (False, "true"),
+        '{"quantity": null}': (False, None),
         "{}": (False, None),
     }
-    malformed, fields = parse_json_fields(F.col("line"), ["quantity"])
-    rows = spark.createDataFrame([(x,) for x in lines], "line string").select("line", malformed, fields["quantity"]).collect()
+    fields = parse_json_fields(F.col("line"), ["quantity"])
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select("line", fields.isNull(), fields["quantity"]).collect()
     assert {r[0]: (r[1], r[2]) for r in rows} == lines
 
 
-def test_nested_keys_are_not_columns(spark):
-    lines = spark.createDataFrame([('{"a": {"b": 1}, "c": 2}',)], "line string")
-    assert {r.column_name for r in line_key_types(lines).collect()} == {"a", "c"}
+def test_types_of_top_level_keys(spark):
+    line = '{"a": {"b": 1}, "c": 2, "d": "2", "e": NaN, "f": null, "g": 1.0, "h": true, "i": [[1]], "c": 2}'
+    lines = spark.createDataFrame([(line,), ("not JSON",), ("",)], "line string")
+    assert {(r.column_name, r["rank"]) for r in line_key_types(lines).collect()} == {("a", 3), ("c", 1), ("d", 3), ("e", 2), ("f", 0), ("g", 2), ("h", 3), ("i", 3)}
 
 
 def test_empty_first_csv_field_counts(spark):
