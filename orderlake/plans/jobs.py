@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.json_text import render_json_line
-from orderlake.operators import archive, catalog, cleaning, customers, feed, models, privacy, quality, reports, warehouse
+from orderlake.operators import archive, cleaning, customers, feed, models, privacy, quality, reports, warehouse
 from orderlake.plans import maintenance
 from orderlake.plans.tables import checkpoint_root, feed_as_text, kept_folder, read_table, work_folder
 from orderlake.schemas import FEED_COLUMNS
@@ -79,7 +79,7 @@ def clean_newest_batch(spark: SparkSession, folder: str) -> DataFrame:
     clean = cleaning.clean_orders(lines.unionByName(archived), by=["file_id"])
     if newest is not None:
         key = spark.range(1).select(F.lit(newest["file_id"]).alias("file_id"))
-        sinks.publish_batches(sinks.csv_text_lines(clean, files=key), work_folder(spark, "stage"), work_folder(spark, "scratch"))
+        sinks.publish_batches(sinks.csv_text_lines(clean, files=key), work_folder(spark, "stage"))
     return clean.drop("file_id")
 
 
@@ -427,7 +427,7 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_top_products(_feed(spark, folder), 20)
 
 
-# ---- files, feed and catalog ---------------------------------------------------------
+# ---- files and feed ---------------------------------------------------------
 
 def conform_unified_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Build the unified 25-field feed from the customer and orders tables, write it as JSON
@@ -441,8 +441,7 @@ def export_feed_jsonl(spark: SparkSession, folder: str) -> DataFrame:
     """Write the archived records back as unified JSON Lines, one file for each source file at its
     path below a new folder; returns the lines."""
     lines = sinks.feed_json_lines(_feed(spark, folder))
-    sinks.write_feed_files(lines, _listing(spark, folder).select("file_id", "path"),
-                           work_folder(spark, "feed_export"), work_folder(spark, "scratch"))
+    sinks.write_feed_files(lines, _listing(spark, folder), work_folder(spark, "feed_export"))
     return lines
 
 
@@ -456,31 +455,7 @@ def quoted_csv_text(spark: SparkSession, folder: str) -> DataFrame:
 def publish_clean_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each archived file's cleaned rows as a new CSV batch under a stage folder
     below the session's checkpoint root; returns what was written."""
-    text = quoted_csv_text(spark, folder)
-    stage = work_folder(spark, "stage")
-    return sinks.publish_batches(text, stage, work_folder(spark, "scratch"))
-
-
-def _raw_objects(spark: SparkSession, folder: str) -> DataFrame:
-    return landing.jsonl_objects(_listing(spark, folder)).select("file_id")
-
-
-def crawl_raw_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Combined schema of every raw ``.jsonl`` object's content."""
-    objects = _raw_objects(spark, folder)
-    lines = read_table(spark, folder, "feed_lines").join(objects, "file_id", "left_semi")
-    records = _feed(spark, folder).join(objects, "file_id", "left_semi")
-    return catalog.combine_key_types(catalog.line_key_types(lines), catalog.record_key_types(records))
-
-
-def crawl_cleaned_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of every staged batch folder, as the partitioned cleaned table exposes them."""
-    return catalog.cleaned_batch_rows(_staged(spark, folder))
-
-
-def evolve_registered_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Added, widened and vanished columns of the raw table's registered schema."""
-    return catalog.schema_drift(read_table(spark, folder, "registered_columns"), crawl_raw_feed(spark, folder))
+    return sinks.publish_batches(quoted_csv_text(spark, folder), work_folder(spark, "stage"))
 
 
 # ---- models --------------------------------------------------------------------------

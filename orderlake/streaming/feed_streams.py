@@ -16,7 +16,6 @@ their own batch, so a restart neither loses nor repeats anything.
 from __future__ import annotations
 
 import hashlib
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -180,14 +179,14 @@ def match_arriving_payments(sink: str, arrivals: str, window_seconds: int = MATC
 
 # ---- file-at-a-time jobs -----------------------------------------------------------
 
-def clean_arriving_files(stage_root: str, rows_sink: str, scratch_root: str, run_key: str):
+def clean_arriving_files(stage_root: str, rows_sink: str, run_key: str):
     """A foreachBatch handler for raw JSON Lines arriving in the landing prefix: each
     file of the batch is cleaned on its own and published as one CSV batch folder, and
     the cleaned rows (with ``file_path``) are written to ``rows_sink``.
 
     Batch folder names derive from ``run_key``, the batch id and the file path, so a
-    micro-batch replayed after a restart republishes into the same folders instead of
-    adding new ones.
+    micro-batch replayed after a restart finds what it published before instead of
+    adding new folders.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -200,8 +199,7 @@ def clean_arriving_files(stage_root: str, rows_sink: str, scratch_root: str, run
             text = file_sinks.csv_text_lines(clean.join(ids, "file_path").drop("file_path"),
                                              files=ids.select("file_id"))
             run_id = hashlib.md5(f"{run_key}:{batch_id}".encode()).hexdigest()
-            file_sinks.publish_batches(text, stage_root, f"{scratch_root.rstrip('/')}/batch-{batch_id}",
-                                       run_id=run_id, run_time=datetime.now(timezone.utc), overwrite=True)
+            file_sinks.publish_batches(text, stage_root, run_id)
             sinks.write_batch(clean, batch_id, rows_sink)
         finally:
             clean.unpersist()
