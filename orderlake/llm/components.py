@@ -1,9 +1,9 @@
 """Connected components: of a graph given by its edges, and of nodes that share bands of a sketch.
 
 A band may hold very many nodes, so all pairs within it are never formed. First every node is compared
-with the smallest node of its bands, then with further single nodes. Linked nodes carry one label, and only
-nodes of a band with different labels are compared with each other. So no link between groups is lost, and a
-large group of copies needs a few comparisons for each member.
+with one or two of the smallest nodes of its bands. Linked nodes carry one label, and then only nodes of a band
+with different labels are compared with each other. So no link between groups is lost, and a large group of
+copies needs two comparisons for each member.
 """
 
 from __future__ import annotations
@@ -61,56 +61,28 @@ def roots(parents: DataFrame) -> DataFrame:
             return found
 
 
-def merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """``groups`` (linked and component) after further links (a, b). Only the linked groups' names form the graph."""
-    name = lambda end: groups.toDF(f"of_{end}", f"group_{end}")
-    ends = links.join(name("a"), F.col("a") == F.col("of_a"), "left").join(name("b"), F.col("b") == F.col("of_b"), "left")
-    merged = connected_components(ends.select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")))
-    moved = groups.join(merged.toDF("old", "new"), F.col("component") == F.col("old"), "left").select("linked", F.coalesce("new", "component").alias("component"))
-    single = merged.join(groups, F.col("node") == F.col("linked"), "left_anti")
-    return moved.union(single.select("node", "component")).checkpoint()
-
-
 def label_by_bands(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The groups of nodes that share bands and are confirmed as links.
 
-    ``members`` has node and band. ``confirm`` gets pairs (a, b) with a < b and returns those that are links.
-    Returns linked and component for every node with a link.
-
-    As long as bands hold many nodes outside their largest group, those are compared with one node of it, another
-    one each time. When that finds no more links, or no more pairs than members are left, all pairs between groups are compared.
+    ``members`` has node and band. ``confirm`` gets distinct pairs (a, b) with a < b and returns those that are links.
+    Returns node and component for every node with a link.
     """
     checkpoint_root(members.sparkSession)
     shared = members.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").drop("last")
     members = members.join(shared, "band").checkpoint()
-    pairs = members.where("node > first").groupBy(F.col("node").alias("b")).agg(F.min("first").alias("a")).select("a", "b")
-    links = confirm(pairs).checkpoint()
-
-    # Each node was compared with one smaller node, so the links form a forest.
-    trees = roots(links.select(F.col("b").alias("node"), F.col("a").alias("parent")))
-    groups = trees.union(trees.select("parent", "parent").distinct()).toDF("linked", "component").checkpoint()
-    turn, searching = 0, True
-    while True:
-        labelled = members.select("band", "node").join(groups, F.col("node") == F.col("linked"), "left").select("band", "node", F.coalesce("component", "node").alias("label"))
-        sizes = labelled.groupBy("band", "label").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("any"))
-        largest = F.max_by(F.struct("label", "any", "n"), F.struct("n", "label"))
-        most = sizes.groupBy("band").agg(largest.alias("x"), F.count("*").alias("labels"), F.sum("n").alias("total")).where("labels > 1")
-        most = most.select("band", F.col("x.label").alias("usual"), F.col("x.any").alias("one"), ((F.col("total") - F.col("x.n")) * F.col("total")).alias("work"), "total").checkpoint()
-        work, total = most.agg(F.sum("work"), F.sum("total")).first()
-        if not work:
-            return groups
-        mixed = labelled.join(most, "band")
-        others = mixed.where("label != usual")
-        if searching and work > total:
-            across = others.select(F.least("node", "one").alias("a"), F.greatest("node", "one").alias("b"))
-        else:
-            searching = False
-            others = others.select(F.col("band").alias("o_band"), F.col("node").alias("o_node"), F.col("label").alias("o_label"))
-            across = mixed.join(others, F.col("band") == F.col("o_band")).where("label != o_label").select(F.least("node", "o_node").alias("a"), F.greatest("node", "o_node").alias("b"))
-        more = confirm(across.distinct().join(pairs, ["a", "b"], "left_anti")).checkpoint()
-        found = not more.isEmpty()
-        if found:
-            groups = merge_groups(groups, more)
-        if not searching:
-            return groups
-        turn, searching = turn + 1, found
+    few = members.where("node > first").groupBy(F.col("node").alias("b")).agg(F.explode(F.array_distinct(F.array(F.min("first"), F.mode("first")))).alias("a")).select("a", "b").checkpoint()
+    links = confirm(few).checkpoint()
+    groups = connected_components(links).toDF("linked", "component").checkpoint()
+
+    labelled = members.join(groups, F.col("node") == F.col("linked"), "left").select("band", "node", F.coalesce("component", "node").alias("label"))
+    sizes = labelled.groupBy("band", "label").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("band").agg(F.max_by("label", F.struct("n", "label")).alias("usual"), F.count("*").alias("labels")).where("labels > 1").drop("labels")
+    mixed = labelled.join(mixed, "band").checkpoint()
+    # Members of a band's largest group are compared with the others alone.
+    others = mixed.where("label != usual").select(F.col("band").alias("o_band"), F.col("node").alias("o_node"), F.col("label").alias("o_label"))
+    across = mixed.join(others, F.col("band") == F.col("o_band")).where("label != o_label")
+    across = across.select(F.least("node", "o_node").alias("a"), F.greatest("node", "o_node").alias("b")).distinct()
+    more = confirm(across.join(few, ["a", "b"], "left_anti")).checkpoint()
+    if more.isEmpty():
+        return groups.toDF("node", "component")
+    return connected_components(links.union(more))

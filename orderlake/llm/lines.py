@@ -1,7 +1,8 @@
 """Near-duplicate lines across documents, by MinHash.
 
 1. Every line is cut into runs of characters. For each of several hash functions the smallest value over
-   a line's runs is its signature. Equal lines have equal signatures, so they merge before any exchange.
+   a line's runs is its signature. Of long lines, one run in ``SAMPLED`` takes part, chosen by its own hash, so
+   that similar lines choose alike.
 2. Signature values are joined into bands. Lines that share a band are candidates.
 3. Candidates are confirmed by the exact share of common runs.
 4. Confirmed lines form groups, over chains of any length. The first line of each group stays.
@@ -11,10 +12,12 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import label_by_bands
+from orderlake.llm.skew import look_up
 from orderlake.llm.texts import constants, free_name
 from orderlake.plans.tables import checkpoint_root
 
@@ -22,8 +25,12 @@ from orderlake.plans.tables import checkpoint_root
 RUN = 5
 #: Two lines are linked if 100 * shared runs >= LIMIT * runs of both.
 LIMIT = 80
-#: Unrelated lines share some short runs, so a band needs several values to tell them apart.
-BANDS, ROWS = 12, 5
+#: Unrelated lines share some short runs, so a band needs several values to tell them apart. Bands share values.
+VALUES, BANDS, ROWS = 40, 20, 6
+SAMPLED = 4
+#: Lines with fewer runs than the second number are signed by all of them, those with more than the first by a sample.
+#: Linked lines differ in length by a fifth at most, so they always have one kind of signature in common.
+SHORT, LONG = 64, 82
 
 
 def run_at(units: Column, place: Column) -> Column:
@@ -44,13 +51,19 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 def line_bands(lines: DataFrame) -> DataFrame:
     """node (line_id) and band of every distinct line."""
+    # Lines of middle length have all their runs listed twice: once for each kind of signature.
+    count = F.greatest(F.octet_length("units") / 2 - RUN + 1, F.lit(1)).cast("int")
+    twice = F.when((count > SHORT) & (count < LONG), count * 2).otherwise(count)
     units = lines.select("line_id", F.encode("line", "UTF-16BE").alias("units"))
-    runs = units.select("line_id", "units", F.explode(run_places(F.col("units"))).alias("place"))
-    hashed = runs.select("line_id", F.hash(run_at(F.col("units"), F.col("place"))).alias("h"))
-    masks = (constants(BANDS * ROWS, 5) >> 33).astype(int).tolist()
+    runs = units.select("line_id", "units", F.explode(F.sequence(F.lit(0), twice - 1)).alias("place"))
+    sampled = (count >= LONG) | (F.col("place") >= count)
+    hashed = runs.select("line_id", sampled.alias("sampled"), F.hash(run_at(F.col("units"), F.col("place") % count)).alias("h"))
+    hashed = hashed.where(~F.col("sampled") | (F.pmod("h", F.lit(SAMPLED)) == 0))
+    masks = (constants(VALUES, 5) >> 33).astype(int).tolist()
     least = [F.min(F.col("h").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(masks)]
-    signatures = hashed.groupBy("line_id").agg(*least)
-    bands = [F.xxhash64(F.lit(k), *(f"m{k * ROWS + i}" for i in range(ROWS))) for k in range(BANDS)]
+    signatures = hashed.groupBy("line_id", "sampled").agg(*least)
+    chosen = np.random.default_rng(5)
+    bands = [F.xxhash64(F.lit(k), "sampled", *(f"m{i}" for i in chosen.choice(VALUES, ROWS, replace=False))) for k in range(BANDS)]
     return signatures.select(F.col("line_id").alias("node"), F.explode(F.array(*bands)).alias("band"))
 
 
@@ -61,15 +74,16 @@ def confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """
     pairs = pairs.checkpoint()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = lines.select("line_id", "line").join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
-    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    texts = lines.select("line_id", F.encode("line", "UTF-16BE").alias("units")).join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
+    # Lines are encoded before the joins: within them, each run would encode its whole line anew.
+    both = pairs.join(texts.toDF("a", "units_a"), "a").join(texts.toDF("b", "units_b"), "b")
 
-    def runs(line: str) -> Column:
-        units = F.encode(line, "UTF-16BE")
+    def runs(name: str) -> Column:
+        units = F.col(name)
         return F.array_distinct(F.transform(run_places(units), lambda i: F.xxhash64(run_at(units, i))))
 
     # The array of one struct makes each line's runs a value that is formed once and read twice.
-    sets = F.array(F.struct(runs("line_a").alias("a"), runs("line_b").alias("b")))
+    sets = F.array(F.struct(runs("units_a").alias("a"), runs("units_b").alias("b")))
     alike = F.exists(sets, lambda x: (100 + LIMIT) * F.size(F.array_intersect(x["a"], x["b"])) >= LIMIT * (F.size(x["a"]) + F.size(x["b"])))
     return both.where(alike).select("a", "b")
 
@@ -81,14 +95,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     lines = document_lines(docs)
-    groups = label_by_bands(line_bands(lines), lambda pairs: confirmed(pairs, lines)).checkpoint()
     found = lines.select("row", "doc_id", "line_no", "line_id").checkpoint()
     place = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("doc"), F.col("row").alias("row"), F.col("line_no").alias("line_no"))
-    distinct = found.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    distinct = distinct.join(groups, F.col("line_id") == F.col("linked"), "left").withColumn("label", F.coalesce("component", "line_id"))
-    kept = distinct.groupBy("label").agg(F.min("first").alias("kept"), F.sum("n").alias("total")).where("total > 1")
-    repeated = distinct.join(kept, "label").select(F.col("line_id").alias("of_line"), "kept")
-    removed = found.join(repeated, F.col("line_id") == F.col("of_line")).where((F.col("row") != F.col("kept.row")) | (F.col("line_no") != F.col("kept.line_no")))
+    distinct = found.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("n")).checkpoint()
+    groups = label_by_bands(line_bands(lines), lambda pairs: confirmed(pairs, lines))
+    labelled = distinct.join(groups, F.col("line_id") == F.col("node"), "left").withColumn("label", F.coalesce("component", "line_id"))
+    kept = labelled.groupBy("label").agg(F.min("first").alias("kept"), F.sum("n").alias("total"))
+    repeated = labelled.join(kept.where("total > 1"), "label").select("line_id", "n", "kept")
+    known = look_up(found, repeated, "line_id", "n", "row")
+    removed = known.where((F.col("row") != F.col("kept.row")) | (F.col("line_no") != F.col("kept.line_no")))
     return removed.groupBy("row").agg(F.collect_set("line_no").alias("removed"))
 
 

@@ -24,10 +24,10 @@ from orderlake.plans.tables import checkpoint_root
 SHINGLE = 5
 #: Two documents are linked if 100 * shared runs >= LIMIT * runs of both.
 LIMIT = 75
-BANDS, ROWS = 40, 5
+BANDS, ROWS = 33, 6
 BASE, RATE = 1.001, 20.0
 #: Pairs are dropped only if their estimate is this far below the limit, over five standard errors.
-MARGIN = 0.2
+MARGIN = 0.16
 
 _WEIGHTS = constants(SHINGLE, 3)
 _FUNCTIONS = constants(BANDS * ROWS, 4)
@@ -85,7 +85,20 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     return map_rows(rows, work, "doc_id long, text_id long, n_shingles long, set_id long, sketch binary")
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """set_id and runs, the whole set, of each of the nodes."""
+    wanted = nodes.select("set_id", F.col("text_id").alias("t"), F.col("doc_id").alias("d"))
+    same = (F.xxhash64("text") == F.col("t")) & F.col("doc_id").eqNullSafe(F.col("d"))
+    texts = docs.select("doc_id", "text").join(wanted, same).select("set_id", "text")
+
+    def full(batch):
+        words, bounds = word_hashes([t.encode().lower() for t in batch["text"].to_pylist()])
+        return {"set_id": batch["set_id"], "runs": [shingle_set(words[a:b]).view(np.int64) for a, b in zip(bounds, bounds[1:], strict=False)]}
+
+    return map_rows(texts, full, "set_id long, runs array<long>").dropDuplicates(["set_id"])
+
+
+def confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of set_ids that are similar enough: first by sketch, then on full sets."""
     sketches = nodes.select("set_id", "n_shingles", "sketch")
     side = lambda name: sketches.toDF(name, f"n_{name}", f"sketch_{name}")
@@ -102,16 +115,6 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
     possible = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * LIMIT
     likely = pairs.join(side("a"), "a").join(side("b"), "b").where(possible).mapInArrow(estimate, "a long, b long").checkpoint()
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = nodes.join(wanted, "set_id").select("set_id", F.col("text_id").alias("t"), F.col("doc_id").alias("d"))
-    same = (F.xxhash64("text") == F.col("t")) & F.col("doc_id").eqNullSafe(F.col("d"))
-    texts = docs.select("doc_id", "text").join(wanted, same).select("set_id", "text").dropDuplicates(["set_id"])
-
-    def full(batch):
-        words, bounds = word_hashes([t.encode().lower() for t in batch["text"].to_pylist()])
-        return {"set_id": batch["set_id"], "runs": [shingle_set(words[a:b]).view(np.int64) for a, b in zip(bounds, bounds[1:], strict=False)]}
-
-    sets = map_rows(texts, full, "set_id long, runs array<long>")
     shared = F.size(F.array_intersect("runs_a", "runs_b"))
     both = likely.join(sets.toDF("a", "runs_a"), "a").join(sets.toDF("b", "runs_b"), "b")
     return both.where(100 * shared >= LIMIT * (F.size("runs_a") + F.size("runs_b") - shared)).select("a", "b")
@@ -130,8 +133,12 @@ def group_documents(docs: DataFrame) -> DataFrame:
     nodes = sketched.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id", "n_shingles", "sketch")).alias("x")).select("set_id", "x.*").checkpoint()
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.substring("sketch", k * (2 * ROWS) + 1, F.lit(2 * ROWS))))
     members = nodes.select(F.col("set_id").alias("node"), F.explode(bands).alias("band"))
-    groups = label_by_bands(members, lambda pairs: confirmed(pairs, nodes, docs))
-    labelled = sketched.join(groups, F.col("set_id") == F.col("linked"), "left").withColumn("label", F.coalesce("component", "set_id"))
+    # Only nodes that share a band are ever compared.
+    several = members.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    near = members.join(several, "band").select("node").distinct()
+    sets = full_sets(docs, nodes.join(near, F.col("set_id") == F.col("node"), "left_semi")).checkpoint()
+    groups = label_by_bands(members, lambda pairs: confirmed(pairs, nodes, sets))
+    labelled = sketched.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("label", F.coalesce("component", "set_id"))
     smallest = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
     grouped = labelled.join(smallest, "label", "left").withColumn("component_id", F.coalesce("smallest", "doc_id"))
     return grouped.select("doc_id", "text_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))

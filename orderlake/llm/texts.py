@@ -39,14 +39,15 @@ def map_rows(rows: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _cut(batch):
+            for part in cut_batch(batch):
                 columns = work(part)
                 yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in arrow], schema=arrow)
 
     return rows.mapInArrow(run, schema)
 
 
-def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def cut_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``CHUNK_BYTES`` each, one row at least."""
     rows = max(1, int(batch.num_rows * CHUNK_BYTES / max(batch.nbytes, 1)))
     for at in range(0, batch.num_rows, rows):
         yield batch.slice(at, rows)

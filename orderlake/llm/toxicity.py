@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.texts import map_rows, mix, word_hashes
+from orderlake.llm.texts import cut_batch, map_rows, mix, word_hashes
 
 THRESHOLD = 0.3
 #: Bytes of a word's stems.
@@ -178,7 +178,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
 
     Rows without a label, id or text are passed over. Of several labels of one document the highest counts.
     At most about ``training.most_texts`` texts reach the driver, as word hashes. Without any label of
-    either kind the network stays untrained and scores every text low.
+    either kind nothing can be learned, and every text gets the same score, below ``THRESHOLD``.
     """
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     total = known.count()
@@ -195,6 +195,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     toxic = found["toxic"].to_numpy().astype("f4")
     network = TextNetwork(training)
     if not 0 < toxic.sum() < len(toxic):
+        network.weights[:] = 0  # The bias alone gives every text the same low score.
         return network
     ids = [network.bucket(w) for w in words]
     held = np.array([zlib.crc32(b"%d calibration" % i) % 5 == 0 for i in found["doc_id"].to_pylist()])
@@ -229,7 +230,7 @@ def drop_toxic(docs: DataFrame, network: TextNetwork) -> DataFrame:
         import pyarrow as pa
 
         net = shared.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in cut_batch(whole)):
             words, bounds = plain_words(batch["text"].to_pylist())
             yield batch.filter(pa.array([net.score(words[:, a:b]) < THRESHOLD for a, b in zip(bounds, bounds[1:], strict=False)], pa.bool_()))
 

@@ -258,3 +258,10 @@ def test_toxicity_on_held_out_texts(spark, no_docs):
     assert np.mean([r.predicted == r.toxic for r in found]) > 0.95
     assert toxicity.drop_toxic(data, network).columns == data.columns
     assert toxicity.score_documents(no_docs, network).collect() == []
+
+
+@pytest.mark.parametrize("labels", [[], [(i, 1) for i in range(20)], [(i, 0) for i in range(20)], [(None, 1), (3, None)]])
+def test_without_both_labels_no_document_is_toxic(spark, docs, rows, labels):
+    network = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert toxicity.drop_toxic(docs, network).count() == len(rows)
+    assert all(0 <= r.score < toxicity.THRESHOLD for r in toxicity.score_documents(docs, network).collect())
