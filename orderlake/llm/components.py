@@ -1,9 +1,10 @@
 """Connected components: of a graph given by its edges, and of nodes that share bands of a sketch.
 
 A band may hold very many nodes, so all pairs within it are never formed. First every node is compared
-with one or two of the smallest nodes of its bands. Linked nodes carry one label, and then only nodes of a band
-with different labels are compared with each other. So no link between groups is lost, and a large group of
-copies needs two comparisons for each member.
+with one or two of the smallest nodes of its bands. Linked nodes carry one label. Nodes outside their band's
+largest group are compared with single members of it, other ones each time, as long as that finds links. At last
+all nodes of a band with different labels are compared. So no link between groups is lost, and a large group of
+copies needs few comparisons for each member.
 """
 
 from __future__ import annotations
@@ -68,21 +69,37 @@ def label_by_bands(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]
     Returns node and component for every node with a link.
     """
     checkpoint_root(members.sparkSession)
+    # Both uses of the members read one exchange.
+    members = members.repartition("band")
     shared = members.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").drop("last")
     members = members.join(shared, "band").checkpoint()
-    few = members.where("node > first").groupBy(F.col("node").alias("b")).agg(F.explode(F.array_distinct(F.array(F.min("first"), F.mode("first")))).alias("a")).select("a", "b").checkpoint()
-    links = confirm(few).checkpoint()
-    groups = connected_components(links).toDF("linked", "component").checkpoint()
-
-    labelled = members.join(groups, F.col("node") == F.col("linked"), "left").select("band", "node", F.coalesce("component", "node").alias("label"))
-    sizes = labelled.groupBy("band", "label").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("band").agg(F.max_by("label", F.struct("n", "label")).alias("usual"), F.count("*").alias("labels")).where("labels > 1").drop("labels")
-    mixed = labelled.join(mixed, "band").checkpoint()
-    # Members of a band's largest group are compared with the others alone.
-    others = mixed.where("label != usual").select(F.col("band").alias("o_band"), F.col("node").alias("o_node"), F.col("label").alias("o_label"))
-    across = mixed.join(others, F.col("band") == F.col("o_band")).where("label != o_label")
-    across = across.select(F.least("node", "o_node").alias("a"), F.greatest("node", "o_node").alias("b")).distinct()
-    more = confirm(across.join(few, ["a", "b"], "left_anti")).checkpoint()
-    if more.isEmpty():
-        return groups.toDF("node", "component")
-    return connected_components(links.union(more))
+    few = members.where("node > first").groupBy(F.col("node").alias("b")).agg(F.explode(F.array_distinct(F.array(F.min("first"), F.mode("first")))).alias("a"))
+    compared = few.select("a", "b").checkpoint()
+    links = confirm(compared).checkpoint()
+    turn, searching = 0, True
+    while True:
+        groups = connected_components(links).toDF("linked", "component").checkpoint()
+        labelled = members.join(groups, F.col("node") == F.col("linked"), "left").select("band", "node", F.coalesce("component", "node").alias("label"))
+        sizes = labelled.groupBy("band", "label").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("any"))
+        largest = F.max_by(F.struct("label", "any", "n"), F.struct("n", "label")).alias("x")
+        bands = sizes.groupBy("band").agg(largest, F.count("*").alias("labels"), F.sum("n").alias("total")).where("labels > 1")
+        bands = bands.select("band", F.col("x.label").alias("usual"), F.col("x.any").alias("one"), (F.col("total") - F.col("x.n")).alias("others"), "total").checkpoint()
+        work, total = bands.agg(F.sum(F.col("others") * F.col("total")), F.sum("total")).first()
+        if not work:
+            return groups.toDF("node", "component")
+        mixed = labelled.join(bands.select("band", "usual", "one"), "band")
+        others = mixed.where("label != usual")
+        searching = searching and work > 4 * total
+        if searching:
+            across = others.select(F.least("node", "one").alias("a"), F.greatest("node", "one").alias("b"))
+        else:
+            others = others.select(F.col("band").alias("o_band"), F.col("node").alias("o_node"), F.col("label").alias("o_label"))
+            across = mixed.join(others, F.col("band") == F.col("o_band")).where("label != o_label")
+            across = across.select(F.least("node", "o_node").alias("a"), F.greatest("node", "o_node").alias("b"))
+        across = across.distinct().join(compared, ["a", "b"], "left_anti").checkpoint()
+        more = confirm(across).checkpoint()
+        found = not more.isEmpty()
+        if not searching:
+            return connected_components(links.union(more)) if found else groups.toDF("node", "component")
+        links, compared = links.union(more), compared.union(across)
+        turn, searching = turn + 1, found
