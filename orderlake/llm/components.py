@@ -62,10 +62,11 @@ def roots(parents: DataFrame) -> DataFrame:
             return found
 
 
-def label_by_bands(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def label_by_bands(members: DataFrame, prepare: Callable[[DataFrame], Callable[[DataFrame], DataFrame]]) -> DataFrame:
     """The groups of nodes that share bands and are confirmed as links.
 
-    ``members`` has node and band. ``confirm`` gets distinct pairs (a, b) with a < b and returns those that are links.
+    ``members`` has node and band. ``prepare`` gets the nodes (node) that share a band with another and returns a
+    function, which gets distinct pairs (a, b) of them with a < b and returns those that are links.
     Returns node and component for every node with a link.
     """
     checkpoint_root(members.sparkSession)
@@ -73,6 +74,7 @@ def label_by_bands(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]
     members = members.repartition("band")
     shared = members.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last").drop("last")
     members = members.join(shared, "band").checkpoint()
+    confirm = prepare(members.select("node").distinct())
     few = members.where("node > first").groupBy(F.col("node").alias("b")).agg(F.explode(F.array_distinct(F.array(F.min("first"), F.mode("first")))).alias("a"))
     compared = few.select("a", "b").checkpoint()
     links = confirm(compared).checkpoint()

@@ -12,6 +12,8 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,14 +69,17 @@ def line_bands(lines: DataFrame) -> DataFrame:
     return signatures.select(F.col("line_id").alias("node"), F.explode(F.array(*bands)).alias("band"))
 
 
-def confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+def encoded_lines(lines: DataFrame, nodes: DataFrame) -> DataFrame:
+    """line_id and units (two bytes for each character) of the lines that are among the nodes, once each."""
+    encoded = lines.select("line_id", F.encode("line", "UTF-16BE").alias("units"))
+    return encoded.join(nodes, F.col("line_id") == F.col("node"), "left_semi").dropDuplicates(["line_id"])
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of line_ids whose exact share of common runs is large enough.
 
     The lines themselves travel, and their runs are formed pair by pair: runs take many times a line's space.
     """
-    pairs = pairs.checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = lines.select("line_id", F.encode("line", "UTF-16BE").alias("units")).join(wanted, "line_id", "left_semi").dropDuplicates(["line_id"])
     # Lines are encoded before the joins: within them, each run would encode its whole line anew.
     both = pairs.join(texts.toDF("a", "units_a"), "a").join(texts.toDF("b", "units_b"), "b")
 
@@ -98,7 +103,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     found = lines.select("row", "doc_id", "line_no", "line_id").checkpoint()
     place = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("doc"), F.col("row").alias("row"), F.col("line_no").alias("line_no"))
     distinct = found.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("n")).checkpoint()
-    groups = label_by_bands(line_bands(lines), lambda pairs: confirmed(pairs, lines))
+
+    def prepare(near: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        texts = encoded_lines(lines, near).checkpoint()
+        return lambda pairs: confirmed(pairs, texts)
+
+    groups = label_by_bands(line_bands(lines), prepare)
     labelled = distinct.join(groups, F.col("line_id") == F.col("node"), "left").withColumn("label", F.coalesce("component", "line_id"))
     kept = labelled.groupBy("label").agg(F.min("first").alias("kept"), F.sum("n").alias("total"))
     repeated = labelled.join(kept.where("total > 1"), "label").select("line_id", "n", "kept")

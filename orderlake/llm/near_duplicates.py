@@ -13,6 +13,8 @@ set is kept on an exponential scale: register k stands for values between two po
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,11 +135,12 @@ def group_documents(docs: DataFrame) -> DataFrame:
     nodes = sketched.where("set_id is not null").groupBy("set_id").agg(F.min(F.struct("doc_id", "text_id", "n_shingles", "sketch")).alias("x")).select("set_id", "x.*").checkpoint()
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.substring("sketch", k * (2 * ROWS) + 1, F.lit(2 * ROWS))))
     members = nodes.select(F.col("set_id").alias("node"), F.explode(bands).alias("band"))
-    # Only nodes that share a band are ever compared.
-    several = members.groupBy("band").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    near = members.join(several, "band").select("node").distinct()
-    sets = full_sets(docs, nodes.join(near, F.col("set_id") == F.col("node"), "left_semi")).checkpoint()
-    groups = label_by_bands(members, lambda pairs: confirmed(pairs, nodes, sets))
+
+    def prepare(near: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        sets = full_sets(docs, nodes.join(near, F.col("set_id") == F.col("node"), "left_semi")).checkpoint()
+        return lambda pairs: confirmed(pairs, nodes, sets)
+
+    groups = label_by_bands(members, prepare)
     labelled = sketched.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("label", F.coalesce("component", "set_id"))
     smallest = labelled.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("smallest"))
     grouped = labelled.join(smallest, "label", "left").withColumn("component_id", F.coalesce("smallest", "doc_id"))
