@@ -466,8 +466,8 @@ def skipped_raw_files(listing: DataFrame, run_times: DataFrame) -> DataFrame:
     A run at time t picks the newest object modified at or before t (ties: smallest
     path). Files and runs are merged into one timeline ordered by time, files before
     runs at equal times, and among files of equal time the run's pick last; a file is
-    picked exactly when the next event after it is a run. The timeline is object
-    metadata (one row per listed object and per run), ordered in one window.
+    picked exactly when the next event after it is a run. Each day is ordered on its own,
+    and the event after a day's last one comes from a table with one row per day.
     """
     files = jsonl_objects(listing).filter(F.col("modified_at").isNotNull()).select(
         "file_id", "path", "modified_at", F.col("modified_at").alias("_t"), F.lit(0).alias("_kind")
@@ -476,9 +476,12 @@ def skipped_raw_files(listing: DataFrame, run_times: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("file_id"), F.lit(None).cast("string").alias("path"),
         F.lit(None).cast("timestamp").alias("modified_at"), F.col("run_time").alias("_t"), F.lit(1).alias("_kind"),
     ).distinct()
-    timeline = files.unionByName(runs)
-    w = Window.orderBy(F.col("_t"), F.col("_kind"), F.col("path").desc_nulls_last())
-    marked = timeline.select("*", F.lead("_kind").over(w).alias("_next"))
+    timeline = files.unionByName(runs).withColumn("_day", F.to_date("_t"))
+    first = timeline.groupBy("_day").agg(F.min(F.struct("_t", "_kind")).alias("_first"))
+    after = first.select("_day", F.lead("_first._kind").over(Window.orderBy("_day")).alias("_next_day"))
+    w = Window.partitionBy("_day").orderBy(F.col("_t"), F.col("_kind"), F.col("path").desc_nulls_last())
+    marked = timeline.select("*", F.lead("_kind").over(w).alias("_next_here")).join(after, "_day")
+    marked = marked.withColumn("_next", F.coalesce("_next_here", "_next_day"))
     last_run = run_times.agg(F.max("run_time").alias("_last"))
     return (
         marked.filter((F.col("_kind") == 0) & ~F.coalesce(F.col("_next") == 1, F.lit(False)))
@@ -488,6 +491,21 @@ def skipped_raw_files(listing: DataFrame, run_times: DataFrame) -> DataFrame:
     )
 
 
+def files_to_backfill(skipped: DataFrame, listing: DataFrame, run_times: DataFrame, repeats: DataFrame) -> DataFrame:
+    """``file_id`` of the ``skipped`` files whose records reached no batch.
+
+    ``repeats`` has the files that repeat an earlier one (see :func:`duplicate_batch_files`). Of files that repeat
+    each other only the original counts, and none if a cleaning run picked one of them.
+    """
+    last_run = run_times.agg(F.max("run_time").alias("_last"))
+    seen = jsonl_objects(listing).select("file_id", "modified_at").crossJoin(F.broadcast(last_run))  # one row
+    picked = seen.filter(F.col("modified_at") <= F.col("_last")).join(skipped, "file_id", "left_anti").select("file_id")
+    copies = repeats.select("file_id", "original_file_id")
+    members = copies.unionByName(copies.select(F.col("original_file_id").alias("file_id"), "original_file_id"))
+    published = members.join(picked, "file_id", "left_semi").select(F.col("original_file_id").alias("file_id"))
+    return skipped.select("file_id").join(copies.select("file_id").unionByName(published), "file_id", "left_anti")
+
+
 def staged_run_times(staged_paths: DataFrame) -> DataFrame:
     """Distinct UTC run times from published batch file names (``yyyyMMdd-HHmmss``)."""
     from orderlake.operators.warehouse import matching_files

@@ -10,6 +10,7 @@ the shared checkpoint folder first and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
 import secrets
 import uuid
 
@@ -32,6 +33,12 @@ def _parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return landing.parse_feed_lines(read_table(spark, folder, "feed_lines"))
 
 
+def _all_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the landing lines and of the archived files, with every field as text."""
+    lines = landing.readable_records(_parsed_lines(spark, folder))
+    return lines.unionByName(feed_as_text(_feed(spark, folder), ["file_id", "line_no"]))
+
+
 def _quarantined(spark: SparkSession, folder: str) -> DataFrame:
     """What one run wrote to a quarantine table."""
     return spark.read.parquet(folder).drop("written_at")
@@ -74,9 +81,7 @@ def clean_newest_batch(spark: SparkSession, folder: str) -> DataFrame:
     newest = latest_raw_file(spark, folder).first()
     # A literal file id lets the Parquet statistics skip all other files' rows.
     of_file = F.lit(False) if newest is None else F.col("file_id") == newest["file_id"]
-    lines = landing.readable_records(landing.parse_feed_lines(read_table(spark, folder, "feed_lines").filter(of_file)))
-    archived = feed_as_text(_feed(spark, folder).filter(of_file), ["file_id", "line_no"])
-    clean = cleaning.clean_orders(lines.unionByName(archived), by=["file_id"])
+    clean = cleaning.clean_orders(_all_records(spark, folder).filter(of_file), by=["file_id"])
     if newest is not None:
         key = spark.range(1).select(F.lit(newest["file_id"]).alias("file_id"))
         sinks.publish_batches(sinks.csv_text_lines(clean, files=key), work_folder(spark, "stage"))
@@ -291,6 +296,15 @@ def skipped_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     return quality.skipped_raw_files(_listing(spark, folder), runs)
 
 
+def backfill_skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and publish the raw files that every cleaning run passed over, each once; returns the cleaned rows of all
+    files published so. Every input folder has a record of its own, so running the job again publishes nothing anew."""
+    listing, runs = _listing(spark, folder), quality.staged_run_times(_staged(spark, folder).select("path"))
+    files = quality.files_to_backfill(quality.skipped_raw_files(listing, runs), listing, runs, duplicate_batch_files(spark, folder))
+    source = hashlib.md5(folder.rstrip("/").encode()).hexdigest()
+    return maintenance.backfill_files(files, _all_records(spark, folder), kept_folder(spark, f"backfill/{source}"))
+
+
 def amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Order records priced far from their product's median price."""
     return quality.amount_outliers(_feed(spark, folder))
@@ -334,6 +348,11 @@ def merge_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.read_customer_history(spark, root)
 
 
+def build_order_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Write order facts with their customer and product dimensions; returns the facts."""
+    return maintenance.write_order_star(_feed(spark, folder), _listing(spark, folder), work_folder(spark, "order_star"))
+
+
 def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Customer ids linked through shared email addresses."""
     checkpoint_root(spark)
