@@ -238,6 +238,25 @@ def test_likelihood_of_unknown_words_is_below_prose(spark):
     assert min(found[i] for i in range(400)) > max(found[900 + i] for i in range(5)) + 1
 
 
+@pytest.mark.parametrize("parts", [1, 6])
+def test_likelihood_uses_surrounding_words_in_new_texts(spark, parts):
+    rng = random.Random(9)
+    # Three made-up languages with some words in common.
+    words = [["".join(rng.choice(letters) for _ in range(5)) for _ in range(300)] + ["in", "a", "so"] * 10 for letters in ("abcde", "fghij", "klmno")]
+    rows = [(i, " ".join(rng.choices(words[i % 3], k=150))) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+    train, new = docs.where("doc_id < 480"), docs.where("doc_id >= 480")
+    known = likelihood.known_words(likelihood.count_words(train))
+    network = likelihood.train(likelihood.number_words(train, known), len(known))
+    numbers, around, _ = likelihood.windows(likelihood.number_words(new, known).toArrow().combine_chunks().to_batches()[0])
+    frequencies = network.log_totals - np.log(480 * 150)
+    assert len(numbers) == 120 * 150
+    assert network.log_probabilities(numbers, around).mean() > frequencies[numbers].mean() + 0.8
+    # All probabilities of one place add up to 1.
+    everything = np.arange(len(known) + likelihood.SHARED)
+    assert np.exp(network.log_probabilities(everything, np.repeat(around[5:6], len(everything), 0))).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_likelihood_is_the_same_with_joined_counts(spark, monkeypatch):
     words = [f"w{i}" for i in range(4500)] * 8 + [f"rare{i}" for i in range(1000)] * 2
     random.Random(7).shuffle(words)
@@ -245,8 +264,17 @@ def test_likelihood_is_the_same_with_joined_counts(spark, monkeypatch):
     known = {r.doc_id: r.log_likelihood for r in likelihood.score_documents(docs).collect()}
     monkeypatch.setattr(likelihood, "KNOWN", 5000)
     joined = {r.doc_id: r.log_likelihood for r in likelihood.score_documents(docs).collect()}
-    assert len(likelihood.known_words(likelihood.count_words(docs))[0]) == 4500
-    assert joined == pytest.approx(known, rel=1e-4)
+    assert joined == pytest.approx(known, rel=0.02)
+    # The same sums word by word, each rare one with its part in its group.
+    frequent = likelihood.known_words(likelihood.count_words(docs))
+    assert len(frequent) == 4500
+    numbered = likelihood.number_words(docs, frequent)
+    network = likelihood.train(numbered, 4500)
+    numbers, around, _ = likelihood.windows(numbered.toArrow().combine_chunks().to_batches()[0])
+    logs = network.log_probabilities(numbers, around)
+    groups = np.bincount(numbers)
+    logs += np.where(numbers >= 4500, np.log(2 / groups[numbers]), 0)
+    assert joined == pytest.approx(dict(enumerate(logs.reshape(190, 200).sum(1))), rel=1e-4)
 
 
 def test_toxicity_on_held_out_texts(spark, no_docs):
