@@ -19,6 +19,7 @@ import os
 import re
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from random import Random
@@ -36,8 +37,11 @@ CAPACITY = 4096
 END_OF_TEXT = 1
 #: Words, single digits and runs of signs. White space is dropped.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\x09-\x0D\x20\x85\xA0\p{L}\p{N}]+")
-#: Characters that Unicode normalisation leaves alone; texts of these are encoded word by word.
-SIMPLE = re.compile("[\x00-˿]*")
+#: Characters that Unicode normalisation leaves alone and that are white space to Python and the vocabulary alike; texts of
+#: these are encoded in parts between white space.
+SIMPLE = re.compile("[\x00-\x1b\x20-˿]*")
+#: What the last token of a word ends with.
+WORD_END = "</w>"
 #: A bin layout: lengths with their number of copies, and how many bins have it.
 Layout = tuple[tuple[int, int], ...]
 
@@ -65,12 +69,25 @@ class WordTokenizer:
         self.model.no_truncation()
         self.model.no_padding()
         self.added = [t["content"] for t in json.loads(vocabulary)["added_tokens"]]
-        self.known = PieceIds(lambda words: (e.ids for e in self.model.encode_batch_fast(words, add_special_tokens=False)))
+        tokens = self.model.get_vocab()
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[i for token, i in tokens.items() if token.endswith(WORD_END)]] = True
+        self.known = PieceIds(self.encode_parts)
+
+    def encode_parts(self, parts: list[str]) -> Iterator[np.ndarray]:
+        """Ids of parts that hold no white space, encoded in one call and told apart by their number of words."""
+        ids = np.array(self.model.encode_batch_fast([" ".join(parts)], add_special_tokens=False)[0].ids, "<u4")
+        ends, start, words = np.flatnonzero(self.ends_word[ids]).tolist(), 0, 0
+        for part in parts:
+            words += 1 if part.isalpha() else len(WORDS.findall(part))
+            end = ends[words - 1] + 1
+            yield ids[start:end]
+            start = end
 
     def __call__(self, text: str) -> np.ndarray:
         """Ids of the text, then the end of text. Texts with rarer characters or added tokens are encoded in one go."""
         if SIMPLE.fullmatch(text) and not any(t in text for t in self.added):
-            ids = self.known(WORDS.findall(text.lower()))
+            ids = self.known(text.lower().split())
         else:
             ids = np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4")
         return np.append(ids, np.uint32(END_OF_TEXT)).astype("<u4")

@@ -131,6 +131,15 @@ def test_codec_equals_library(docs, no_docs, rows):
     assert bpe.digest_documents(no_docs, text).collect() == []
 
 
+def test_word_tokens_equal_the_library(rows):
+    encode = packing.WordTokenizer(vocabulary("word_bpe_49k.json").read_text())
+    rng = random.Random(3)
+    signs = "ab1 .'sté\xa0\x85\n\t\x1f\x00Ω中ß½²ªµŉİ!-<|>\u0300tion the "
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randrange(40))) for _ in range(3000)]
+    for text in [*texts, *(" ".join(texts[i : i + 20]) for i in range(0, 400, 20)), *(r[1] or "" for r in rows)]:
+        assert encode(text).tolist() == [*encode.model.encode(text, add_special_tokens=False).ids, packing.END_OF_TEXT]
+
+
 def test_packing(docs, no_docs, rows):
     text = vocabulary("word_bpe_49k.json").read_text()
     found = packing.pack_documents(docs, text, capacity=512).collect()
