@@ -49,3 +49,13 @@ def test_quoted_csv_line(spark):
     df = spark.createDataFrame([("a", None, 'say "hi"', ""), ("x,y", "1", "", None)], "a string, b string, c string, d string")
     got = [r[0] for r in df.select(quoted_line([F.col(c) for c in df.columns])).collect()]
     assert got == ['"a","","say ""hi""",""', '"x,y","1","",""']
+
+
+def test_paths_of_all_files_below_a_folder(spark, tmp_path):
+    names = {"a.txt", "_hidden", "b c/d,e.txt", "b c/back\\slash", "${user.name}/deep/er/%20.txt"}
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).touch()
+    start, found = landing.file_paths(spark, str(tmp_path))
+    assert start == f"file:{tmp_path}" and sorted(found) == sorted(names)
+    assert landing.file_paths(spark, str(tmp_path / "none"))[1] == []
