@@ -302,3 +302,9 @@ def test_without_both_labels_no_document_is_toxic(spark, docs, rows, labels):
     network = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
     assert toxicity.drop_toxic(docs, network).count() == len(rows)
     assert all(0 <= r.score < toxicity.THRESHOLD for r in toxicity.score_documents(docs, network).collect())
+
+
+def test_training_takes_four_bytes_for_each_word_and_stem():
+    words, _ = toxicity.plain_words(["one two three"])
+    ids = toxicity.bucket(words, 1 << 17)
+    assert ids.shape == (1 + len(toxicity.STEMS), 3) and ids.nbytes == 4 * ids.size and ids.max() < 1 << 17
