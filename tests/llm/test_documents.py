@@ -117,6 +117,16 @@ def test_lines_that_differ_in_one_word_are_repeated(spark):
     assert sum(found[100 + i] for i in range(60)) >= 57
 
 
+def test_lines_are_compared_by_characters(spark):
+    """One of 50 characters differs, each of which takes four bytes; a line of four characters is one run."""
+    signs = [chr(0x1F600 + i) for i in range(50)]
+    texts = [(1, "".join(signs)), (2, "".join(["x", *signs[1:]])), (3, "".join([*signs[:25], "x", *signs[26:]])), (4, "abcd")]
+    known = lines.measured_lines(spark.createDataFrame(texts, "line_id long, line string"), spark.range(1, 5).toDF("node"))
+    assert {r.line_id: r.n for r in known.collect()} == {1: 46, 2: 46, 3: 46, 4: 1}
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (1, 4)], "a long, b long")
+    assert sorted(map(tuple, lines.confirmed(pairs, known).collect())) == [(1, 2), (1, 3)]
+
+
 def test_codec_equals_library(docs, no_docs, rows):
     from tokenizers import Tokenizer
 
